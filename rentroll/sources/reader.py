@@ -28,30 +28,31 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def _file_schema(spark: SparkSession, root: str, name: str) -> T.StructType | None:
+def _open(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_path(root, name)).schema
+        return spark.read.parquet(table_path(root, name))
     except AnalysisException:
         return None
 
 
+def _problems(name: str, df: DataFrame | None) -> list[tuple]:
+    found = {} if df is None else {f.name: f.dataType for f in df.schema.fields}
+    problems = []
+    for field in SCHEMAS[name].fields:
+        expected = field.dataType.simpleString()
+        if field.name not in found:
+            problems.append((name, field.name, expected, None, "missing"))
+        elif found[field.name] != field.dataType:
+            problems.append(
+                (name, field.name, expected, found[field.name].simpleString(), "type_mismatch")
+            )
+    return problems
+
+
 def schema_problems(spark: SparkSession, root: str, tables=RAW_TABLES) -> list[tuple]:
     """(table, column, expected, actual, problem) for every declared column that is absent
     or typed differently. Reads only Parquet footers."""
-    problems = []
-    for name in tables:
-        actual = _file_schema(spark, root, name)
-        found = {} if actual is None else {f.name: f.dataType for f in actual.fields}
-        for field in SCHEMAS[name].fields:
-            expected = field.dataType.simpleString()
-            if field.name not in found:
-                problems.append((name, field.name, expected, None, "missing"))
-            elif found[field.name] != field.dataType:
-                problems.append(
-                    (name, field.name, expected, found[field.name].simpleString(),
-                     "type_mismatch")
-                )
-    return problems
+    return [p for name in tables for p in _problems(name, _open(spark, root, name))]
 
 
 PROBLEM_SCHEMA = T.StructType(
@@ -70,28 +71,28 @@ def validate_source_schemas(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(schema_problems(spark, root), PROBLEM_SCHEMA)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    declared = SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+def _typed(name: str, df: DataFrame) -> DataFrame:
     found = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in declared.fields if f.name not in found]
-    if missing:
-        raise SourceSchemaError(f"{name} lacks declared columns: {', '.join(missing)}")
     return df.select(
         *[
             F.col(f.name) if found[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in declared.fields
+            for f in SCHEMAS[name].fields
         ]
     )
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_sources(spark, root, (name,))[name]
+
+
 def read_sources(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """All raw tables, typed as declared. Raises SourceSchemaError on a missing column."""
-    problems = [p for p in schema_problems(spark, root, tables) if p[4] == "missing"]
-    if problems:
-        detail = "; ".join(f"{t}.{c}" for t, c, *_ in problems)
+    opened = {name: _open(spark, root, name) for name in tables}
+    missing = [p for name in tables for p in _problems(name, opened[name]) if p[4] == "missing"]
+    if missing:
+        detail = "; ".join(f"{t}.{c}" for t, c, *_ in missing)
         raise SourceSchemaError(f"raw tables lack declared columns: {detail}")
-    return {name: read_table(spark, root, name) for name in tables}
+    return {name: _typed(name, df) for name, df in opened.items()}
 
 
 def source_load_status(raw: Mapping[str, DataFrame]) -> DataFrame:
