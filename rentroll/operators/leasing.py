@@ -530,6 +530,12 @@ def leasing_action_queue(
     return expirations.unionByName(delinquencies)
 
 
+LEASING_CONTROL_LABELS = {
+    "ar_reconciliation": "Tenant receivable reconciliation",
+    "source_freshness": "Lease feed freshness",
+}
+
+
 def leasing_controls(receivables: DataFrame, leases: DataFrame, as_of: AsOf | None = None) -> DataFrame:
     """Receivables reconcile, and the lease feed was loaded on the reporting date."""
     t = AsOf.of(as_of)
@@ -538,7 +544,7 @@ def leasing_controls(receivables: DataFrame, leases: DataFrame, as_of: AsOf | No
         F.count_if(F.col("reconciliation_status") == "unreconciled").alias("_bad"),
     ).select(
         F.lit("ar_reconciliation").alias("check_id"),
-        F.lit("Tenant receivable reconciliation").alias("check_label"),
+        F.lit(LEASING_CONTROL_LABELS["ar_reconciliation"]).alias("check_label"),
         F.when(F.col("_bad") == 0, "pass").otherwise("fail").alias("check_status"),
         F.col("_n").cast("int").alias("check_value"),
         F.concat(
@@ -549,7 +555,7 @@ def leasing_controls(receivables: DataFrame, leases: DataFrame, as_of: AsOf | No
     )
     fresh = leases.agg(F.max("source_loaded_at").alias("_loaded")).select(
         F.lit("source_freshness").alias("check_id"),
-        F.lit("Lease feed freshness").alias("check_label"),
+        F.lit(LEASING_CONTROL_LABELS["source_freshness"]).alias("check_label"),
         F.when(F.to_date("_loaded") == t.as_of_col, "pass").otherwise("warning").alias("check_status"),
         F.lit(1).alias("check_value"),
         F.concat_ws("", F.lit("Latest lease load at "), F.col("_loaded").cast("string"), F.lit(".")).alias(

@@ -1,0 +1,237 @@
+"""DuckDB statements of the cleaning, conforming and reconciliation queries (test oracles)."""
+
+CLEAN_PROPERTIES_SQL = """
+SELECT property_id, trim(property_name) AS property_name, upper(trim(market_id)) AS market_id,
+       upper(trim(property_class)) AS property_class, unit_count AS stated_unit_count,
+       active_from, active_to, source_system, source_record_id, source_loaded_at
+FROM rental_properties
+WHERE property_id IS NOT NULL AND active_from IS NOT NULL
+  AND (active_to IS NULL OR active_to >= active_from)
+"""
+
+CLEAN_UNITS_SQL = """
+SELECT unit_id, property_id, trim(unit_number) AS unit_number, market_rent, is_rentable,
+       active_from, active_to, source_system, source_record_id, source_loaded_at
+FROM rental_units
+WHERE unit_id IS NOT NULL AND active_from IS NOT NULL
+  AND (active_to IS NULL OR active_to >= active_from) AND market_rent >= 0
+"""
+
+CLEAN_TENANTS_SQL = """
+SELECT tenant_id, trim(tenant_name) AS tenant_name, created_date, source_system,
+       source_record_id, source_loaded_at
+FROM tenants
+WHERE tenant_id IS NOT NULL AND created_date IS NOT NULL
+"""
+
+CLEAN_VENDORS_SQL = """
+SELECT vendor_id, trim(vendor_name) AS vendor_name, active_from, active_to, source_system,
+       source_record_id, source_loaded_at
+FROM service_vendors
+WHERE vendor_id IS NOT NULL AND active_from IS NOT NULL
+  AND (active_to IS NULL OR active_to >= active_from)
+"""
+
+CLEAN_LEASES_SQL = """
+SELECT l.lease_id, l.property_id, l.unit_id, l.tenant_id, l.lease_start_date, l.lease_end_date,
+       l.move_in_date, l.move_out_date, l.signed_date, l.monthly_rent, l.renewal_of_lease_id,
+       l.lease_outcome, l.source_system, l.source_record_id, l.source_loaded_at
+FROM (
+    SELECT *, lower(trim(outcome)) AS lease_outcome FROM leases
+    WHERE lease_id IS NOT NULL AND lease_start_date IS NOT NULL
+      AND lease_end_date >= lease_start_date
+      AND (move_in_date IS NULL OR move_out_date IS NULL OR move_out_date >= move_in_date)
+      AND monthly_rent >= 0
+) l
+WHERE NOT EXISTS (
+    SELECT 1 FROM leases o
+    WHERE o.lease_id IS NOT NULL AND o.lease_start_date IS NOT NULL
+      AND o.lease_end_date >= o.lease_start_date
+      AND (o.move_in_date IS NULL OR o.move_out_date IS NULL OR o.move_out_date >= o.move_in_date)
+      AND o.monthly_rent >= 0
+      AND o.unit_id = l.unit_id
+      AND (o.lease_start_date < l.lease_start_date
+           OR (o.lease_start_date = l.lease_start_date AND o.lease_id < l.lease_id))
+      AND o.lease_start_date < l.lease_end_date
+      AND o.lease_end_date > l.lease_start_date
+)
+"""
+
+CLEAN_CHARGES_SQL = """
+SELECT DISTINCT charge_id, property_id, unit_id, lease_id, tenant_id, charge_date, due_date,
+       lower(trim(charge_type)) AS charge_type, amount AS charge_amount, approved_credit_amount,
+       posted_at, source_system, source_record_id, source_loaded_at
+FROM charges
+WHERE charge_id IS NOT NULL AND charge_date IS NOT NULL AND due_date IS NOT NULL
+  AND posted_at IS NOT NULL
+  AND approved_credit_amount >= 0 AND approved_credit_amount <= abs(amount)
+  AND (lower(trim(charge_type)) = 'writeoff' OR amount >= 0)
+"""
+
+CLEAN_PAYMENTS_SQL = """
+SELECT payment_id, property_id, tenant_id, payment_date, amount AS payment_amount,
+       lower(trim(status)) AS payment_status, posted_at, source_system, source_record_id,
+       source_loaded_at
+FROM payments
+WHERE payment_id IS NOT NULL AND payment_date IS NOT NULL AND amount >= 0
+"""
+
+CLEAN_ALLOCATIONS_SQL = """
+SELECT a.payment_allocation_id, a.payment_id, a.charge_id, a.allocated_amount,
+       a.allocation_date, a.source_system, a.source_record_id, a.source_loaded_at
+FROM payment_allocations a
+JOIN clean_payments p ON p.payment_id = a.payment_id
+JOIN clean_charges c ON c.charge_id = a.charge_id
+ AND c.property_id = p.property_id AND c.tenant_id = p.tenant_id
+WHERE a.payment_allocation_id IS NOT NULL AND a.allocation_date IS NOT NULL
+  AND a.allocated_amount >= 0
+"""
+
+CLEAN_GL_ENTRIES_SQL = """
+SELECT gl_entry_id, journal_id, property_id, posting_date, upper(trim(account_code)) AS account_code,
+       trim(account_name) AS account_name, lower(trim(account_type)) AS account_type,
+       debit_amount, credit_amount, description AS entry_description, source_system,
+       source_record_id, source_loaded_at
+FROM gl_entries
+WHERE gl_entry_id IS NOT NULL AND journal_id IS NOT NULL AND posting_date IS NOT NULL
+  AND debit_amount >= 0 AND credit_amount >= 0
+  AND NOT suffix(journal_id, '-ADJ-0001')
+"""
+
+CLEAN_BUDGETS_SQL = """
+SELECT budget_id, property_id, CAST(date_trunc('month', budget_month) AS DATE) AS budget_month,
+       upper(trim(account_code)) AS account_code, trim(account_name) AS account_name,
+       lower(trim(account_type)) AS account_type, budget_amount, source_system,
+       source_record_id, source_loaded_at
+FROM budgets
+WHERE budget_id IS NOT NULL AND budget_month IS NOT NULL AND budget_amount >= 0
+"""
+
+CLEAN_WORK_ORDERS_SQL = """
+SELECT w.work_order_id, w.property_id, w.unit_id, w.vendor_id, w.opened_at,
+       w.first_response_at, w.closed_at, lower(trim(w.status)) AS work_order_status,
+       lower(trim(w.priority)) AS priority, lower(trim(w.category)) AS category,
+       lower(trim(w.maintenance_type)) AS maintenance_type, w.labor_cost, w.material_cost,
+       w.vendor_cost, w.source_system, w.source_record_id, w.source_loaded_at
+FROM work_orders w
+WHERE w.vendor_id IN (SELECT vendor_id FROM clean_vendors)
+  AND w.work_order_id IS NOT NULL AND w.opened_at IS NOT NULL
+  AND (w.first_response_at IS NULL OR w.first_response_at >= w.opened_at)
+  AND (w.closed_at IS NULL OR w.closed_at >= w.opened_at)
+  AND w.labor_cost >= 0 AND w.material_cost >= 0 AND w.vendor_cost >= 0
+"""
+
+CLEAN_STATUS_EVENTS_SQL = """
+SELECT e.status_event_id, e.work_order_id, lower(trim(e.status)) AS work_order_status,
+       e.event_at, e.event_sequence, e.source_system, e.source_record_id, e.source_loaded_at
+FROM work_order_status_history e
+JOIN clean_work_orders w ON w.work_order_id = e.work_order_id
+WHERE e.status_event_id IS NOT NULL AND e.event_at >= w.opened_at AND e.event_sequence > 0
+"""
+
+CONFORM_CHARGES_SQL = """
+SELECT c.charge_id, c.property_id, c.unit_id, c.lease_id, c.tenant_id, c.charge_date,
+       c.due_date, c.charge_type, c.charge_amount, c.approved_credit_amount,
+       CAST(CASE WHEN c.charge_type = 'writeoff' THEN abs(c.charge_amount) ELSE 0 END AS DECIMAL(18,2)) AS writeoff_amount,
+       CAST(CASE WHEN c.charge_type = 'writeoff' THEN 0 ELSE c.charge_amount - c.approved_credit_amount END AS DECIMAL(18,2)) AS net_charge_amount,
+       c.posted_at, c.source_system, c.source_record_id, c.source_loaded_at
+FROM clean_charges c
+JOIN clean_leases l ON l.lease_id = c.lease_id AND l.tenant_id = c.tenant_id AND l.unit_id = c.unit_id
+"""
+
+CONFORM_ALLOCATIONS_SQL = """
+SELECT a.payment_allocation_id, a.payment_id, a.charge_id, c.property_id, c.unit_id,
+       c.lease_id, c.tenant_id, a.allocated_amount, a.allocation_date, a.source_system,
+       a.source_record_id, a.source_loaded_at
+FROM clean_allocations a
+JOIN conform_charges c ON c.charge_id = a.charge_id
+JOIN clean_payments p ON p.payment_id = a.payment_id
+ AND p.property_id = c.property_id AND p.tenant_id = c.tenant_id
+"""
+
+CONFORM_WORK_ORDERS_SQL = """
+SELECT work_order_id, property_id, unit_id, vendor_id, opened_at, first_response_at, closed_at,
+       work_order_status, priority, category, maintenance_type, labor_cost, material_cost,
+       vendor_cost, CAST(labor_cost + material_cost + vendor_cost AS DECIMAL(18,2)) AS total_cost,
+       source_system, source_record_id, source_loaded_at
+FROM clean_work_orders
+"""
+
+CONFORM_STATUS_EVENTS_SQL = """
+SELECT e.status_event_id, e.work_order_id, w.property_id, w.unit_id, e.work_order_status,
+       e.event_at, e.event_sequence, e.source_system, e.source_record_id, e.source_loaded_at
+FROM clean_status_events e
+JOIN conform_work_orders w ON w.work_order_id = e.work_order_id
+"""
+
+DIM_UNITS_SQL = """
+SELECT * FROM clean_units WHERE property_id IN (SELECT property_id FROM clean_properties)
+"""
+
+RECONCILE_JOURNALS_SQL = """
+SELECT journal_id, property_id, posting_date, count(*) AS entry_count,
+       CAST(sum(debit_amount) AS DECIMAL(18,2)) AS total_debit_amount,
+       CAST(sum(credit_amount) AS DECIMAL(18,2)) AS total_credit_amount,
+       CAST(sum(debit_amount) - sum(credit_amount) AS DECIMAL(18,2)) AS balance_difference,
+       CASE WHEN abs(sum(debit_amount) - sum(credit_amount)) <= 0.01 THEN 'balanced' ELSE 'unbalanced' END AS reconciliation_status
+FROM clean_gl_entries
+GROUP BY journal_id, property_id, posting_date
+"""
+
+RECONCILE_RECEIVABLES_SQL = """
+WITH alloc AS (
+    SELECT charge_id, sum(allocated_amount) AS allocated
+    FROM conform_allocations WHERE allocation_date <= DATE '2026-06-30' GROUP BY charge_id
+), rolled AS (
+    SELECT c.property_id, c.tenant_id, c.lease_id,
+           min(c.charge_date) AS first_charge_date, max(c.due_date) AS latest_due_date,
+           count(*) AS charge_count,
+           CAST(sum(CASE WHEN c.charge_type = 'writeoff' THEN 0 ELSE c.charge_amount END) AS DECIMAL(18,2)) AS gross_charge_amount,
+           CAST(sum(c.approved_credit_amount) AS DECIMAL(18,2)) AS approved_credit_amount,
+           CAST(sum(c.writeoff_amount) AS DECIMAL(18,2)) AS writeoff_amount,
+           CAST(coalesce(sum(a.allocated), 0) AS DECIMAL(18,2)) AS allocated_payment_amount
+    FROM conform_charges c LEFT JOIN alloc a ON a.charge_id = c.charge_id
+    WHERE c.posted_at <= TIMESTAMP '2026-06-30 23:59:59' AND c.due_date <= DATE '2026-06-30'
+    GROUP BY c.property_id, c.tenant_id, c.lease_id
+)
+SELECT *, CAST(gross_charge_amount - approved_credit_amount - writeoff_amount - allocated_payment_amount AS DECIMAL(18,2)) AS ending_ar_balance,
+       'reconciled' AS reconciliation_status, DATE '2026-06-30' AS reconciliation_as_of_date
+FROM rolled
+"""
+
+RECONCILE_PAYMENTS_SQL = """
+WITH alloc AS (
+    SELECT payment_id, sum(allocated_amount) AS allocated
+    FROM conform_allocations WHERE allocation_date <= DATE '2026-06-30' GROUP BY payment_id
+)
+SELECT p.payment_id, p.property_id, p.tenant_id, p.payment_date, p.payment_amount,
+       CAST(coalesce(a.allocated, 0) AS DECIMAL(18,2)) AS allocated_amount,
+       CAST(p.payment_amount - coalesce(a.allocated, 0) AS DECIMAL(18,2)) AS unapplied_amount,
+       CASE WHEN p.payment_amount - coalesce(a.allocated, 0) < 0 THEN 'overallocated' ELSE 'reconciled' END AS reconciliation_status,
+       DATE '2026-06-30' AS reconciliation_as_of_date
+FROM clean_payments p LEFT JOIN alloc a ON a.payment_id = p.payment_id
+WHERE p.payment_status = 'posted' AND p.posted_at <= TIMESTAMP '2026-06-30 23:59:59'
+"""
+
+STATEMENTS = {
+    "clean_properties": CLEAN_PROPERTIES_SQL,
+    "clean_units": CLEAN_UNITS_SQL,
+    "clean_tenants": CLEAN_TENANTS_SQL,
+    "clean_vendors": CLEAN_VENDORS_SQL,
+    "clean_leases": CLEAN_LEASES_SQL,
+    "clean_charges": CLEAN_CHARGES_SQL,
+    "clean_payments": CLEAN_PAYMENTS_SQL,
+    "clean_allocations": CLEAN_ALLOCATIONS_SQL,
+    "clean_gl_entries": CLEAN_GL_ENTRIES_SQL,
+    "clean_budgets": CLEAN_BUDGETS_SQL,
+    "clean_work_orders": CLEAN_WORK_ORDERS_SQL,
+    "clean_status_events": CLEAN_STATUS_EVENTS_SQL,
+    "conform_charges": CONFORM_CHARGES_SQL,
+    "conform_allocations": CONFORM_ALLOCATIONS_SQL,
+    "conform_work_orders": CONFORM_WORK_ORDERS_SQL,
+    "conform_status_events": CONFORM_STATUS_EVENTS_SQL,
+    "dim_units": DIM_UNITS_SQL,
+    "reconcile_journals": RECONCILE_JOURNALS_SQL,
+    "reconcile_receivables": RECONCILE_RECEIVABLES_SQL,
+    "reconcile_payments": RECONCILE_PAYMENTS_SQL,
+}

@@ -1,0 +1,52 @@
+"""Independent DuckDB statements of the queries' results, used to test the Spark jobs.
+
+Each module keeps the SQL of its own queries beside their code as ``*_SQL`` constants: one
+SELECT per query over the raw tables and the other queries, referred to by name. The
+statements are deliberately direct (expanding units x days, pairing orders, scanning every
+snapshot) so they check the distributed plans against a brute-force form. ``statement``
+inlines the queries a statement refers to as common table expressions.
+"""
+
+from __future__ import annotations
+
+import re
+
+from .operators import sql_clean, sql_financial, sql_leasing, sql_maintenance, sql_reports
+
+MODULES = (sql_clean, sql_financial, sql_leasing, sql_maintenance, sql_reports)
+
+
+def definitions() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for module in MODULES:
+        out.update(module.STATEMENTS)
+    return out
+
+
+def _refs(sql: str, names: set[str]) -> list[str]:
+    words = set(re.findall(r"[a-z_][a-z0-9_]*", sql))
+    return sorted(words & names)
+
+
+def statement(name: str, defs: dict[str, str] | None = None) -> str:
+    """The query ``name`` as one statement, with every query it reads inlined as a CTE."""
+    defs = defs or definitions()
+    names = set(defs)
+    order: list[str] = []
+
+    def visit(n: str, path: tuple[str, ...]) -> None:
+        if n in order:
+            return
+        for dep in _refs(defs[n], names - {n}):
+            if dep not in path:
+                visit(dep, path + (n,))
+        order.append(n)
+
+    visit(name, ())
+    ctes = ",\n".join(f"{n} AS (\n{defs[n]}\n)" for n in order)
+    return f"WITH {ctes}\nSELECT * FROM {name}"
+
+
+def oracle_statements() -> dict[str, str]:
+    defs = definitions()
+    return {name: statement(name, defs) for name in defs}

@@ -1,0 +1,74 @@
+"""Helpers to compare a Spark result with a DuckDB statement over the same raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+RAW_TABLES = (
+    "rental_properties", "rental_units", "tenants", "leases", "charges", "payments",
+    "payment_allocations", "gl_entries", "budgets", "service_vendors", "work_orders",
+    "work_order_status_history",
+)
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, (decimal.Decimal, float, int)) and not isinstance(v, bool):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else str(x))) for x in row)
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+def diff(spark_rows, columns, duck_rows, duck_columns, tol=1e-6, limit=5):
+    """Return a list of problems (empty when the row multisets agree)."""
+    problems = []
+    missing = [c for c in columns if c not in duck_columns]
+    extra = [c for c in duck_columns if c not in columns]
+    if missing or extra:
+        problems.append(f"columns differ: spark-only {missing}, oracle-only {extra}")
+    shared = [c for c in columns if c in duck_columns]
+    si = [columns.index(c) for c in shared]
+    di = [duck_columns.index(c) for c in shared]
+    a = sorted(([_norm(r[i]) for i in si] for r in spark_rows), key=_key)
+    b = sorted(([_norm(r[i]) for i in di] for r in duck_rows), key=_key)
+    if len(a) != len(b):
+        problems.append(f"row count spark={len(a)} oracle={len(b)}")
+    bad = 0
+    for ra, rb in zip(a, b):
+        cols = [shared[k] for k in range(len(shared)) if not _close(ra[k], rb[k], tol)]
+        if cols:
+            bad += 1
+            if bad <= limit:
+                problems.append(f"row differs in {cols}: spark={dict(zip(shared, ra))} oracle={dict(zip(shared, rb))}")
+    if bad > limit:
+        problems.append(f"... {bad} differing rows in total")
+    return problems
