@@ -5,6 +5,10 @@ and rankings here grow with the portfolio, so positions are computed the way a d
 works instead: range-partition on the sort keys, number rows inside each partition, and add the
 row counts of all earlier partitions. The only single-task step is a running sum over one row
 per partition.
+
+The range-partitioned rows are checkpointed (reliably, below ``spark.checkpoint.dir``) before
+they are numbered and counted: both steps must see the same partition of every row, and two
+separately planned range exchanges may sample different bounds.
 """
 
 from __future__ import annotations
@@ -27,7 +31,11 @@ def with_position(
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(partitions, *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
     )
