@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
 from ..operators import clean, conform, financial, leasing, maintenance, reconcile
-from ..sources.reader import read_sources
+from ..sources.reader import LazySources, read_sources
 
 
 class Portfolio:
@@ -27,13 +27,16 @@ class Portfolio:
         excluded_journals=None,
     ):
         self.spark = spark
-        self.raw = dict(raw)
+        self.raw = raw
         self.t = AsOf.of(as_of)
         self.excluded_journals = excluded_journals
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str, as_of=None, **kw) -> "Portfolio":
-        return cls(spark, read_sources(spark, path), as_of, **kw)
+    def from_path(cls, spark: SparkSession, path: str, as_of=None, lazy: bool = True, **kw) -> "Portfolio":
+        """A portfolio over the delivery at ``path``; with ``lazy`` only the tables a report
+        reads are opened (and schema-checked)."""
+        raw = LazySources(spark, path) if lazy else read_sources(spark, path)
+        return cls(spark, raw, as_of, **kw)
 
     # Cleaning ------------------------------------------------------------------------
     @cached_property

@@ -81,10 +81,6 @@ def _typed(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_sources(spark, root, (name,))[name]
-
-
 def read_sources(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """All raw tables, typed as declared. Raises SourceSchemaError on a missing column."""
     opened = {name: _open(spark, root, name) for name in tables}
@@ -95,6 +91,31 @@ def read_sources(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str,
     return {name: _typed(name, df) for name, df in opened.items()}
 
 
+class LazySources(Mapping):
+    """Raw tables opened and schema-checked on first use.
+
+    A job that reads three tables opens three; a missing declared column still stops the
+    job before any of its data is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables=RAW_TABLES):
+        self._spark, self._root, self._names = spark, root, tuple(tables)
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = read_sources(self._spark, self._root, (name,))[name]
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def source_load_status(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Row count and latest load time of each raw table, before any cleaning."""
     parts = [

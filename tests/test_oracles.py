@@ -1,0 +1,51 @@
+"""Every query against its independent DuckDB statement over the same raw tables.
+
+The statements are written in direct form (expanding units x days, pairing orders, resolving
+every order at every month end), so these tests also check the distributed plans against a
+brute-force computation.
+"""
+
+import pytest
+
+import compare
+from conftest import data_dir
+from rentroll.plans import jobs
+from rentroll.reference_sql import oracle_statements
+
+STATEMENTS = oracle_statements()
+
+
+def _check(spark, scale, name):
+    folder = data_dir(scale)
+    cur = compare.duck(folder).execute(STATEMENTS[name])
+    expected, columns = cur.fetchall(), [d[0] for d in cur.description]
+    df = getattr(jobs, name)(spark, folder)
+    problems = compare.diff([tuple(r) for r in df.collect()], df.columns, expected, columns)
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_oracle(spark, name):
+    _check(spark, "sf0.01", name)
+
+
+# The sample with NULLs, repeated rows and repeated keys.
+ODD_CASES = [
+    "clean_leases", "clean_charges", "clean_allocations", "conform_allocations",
+    "reconcile_receivables", "daily_occupancy", "expiration_exposure", "work_order_performance",
+    "backlog_monthly", "recurring_issues", "audit_raw_ledgers",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_oracle_on_odd_rows(spark, name):
+    _check(spark, "odd", name)
+
+
+# Rankings and peer cohorts need more properties than the small sample has.
+RANKED = ["financial_review_queue", "peer_performance", "leasing_worklist", "collections_ranking"]
+
+
+@pytest.mark.parametrize("name", RANKED)
+def test_rankings_match_oracle_at_larger_scale(spark, name):
+    _check(spark, "sf0.1", name)
