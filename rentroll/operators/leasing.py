@@ -24,10 +24,6 @@ def _unit_partition() -> list[Column]:
     return [F.col("unit_id"), F.when(F.col("unit_id").isNull(), F.col("lease_id"))]
 
 
-def _clip(start: Column, end: Column, lo: Column, hi: Column) -> tuple[Column, Column]:
-    return F.greatest(start, lo), F.least(end, hi)
-
-
 def daily_occupancy(
     properties: DataFrame, units: DataFrame, leases: DataFrame, as_of: AsOf | None = None
 ) -> DataFrame:
@@ -335,8 +331,13 @@ def occupancy_scenario(
         .agg(F.sum("_n").alias("active_rentable_units"))
         .filter(F.col("active_rentable_units") > 0)
     )
+    # Only leases running past the date can cover a forward month end.
     committed = (
-        leases.filter(F.col("signed_date") <= t.as_of_col)
+        leases.filter(
+            (F.col("signed_date") <= t.as_of_col)
+            & (F.col("lease_end_date") > t.as_of_col)
+            & (F.col("lease_start_date") <= t.forecast_end_col)
+        )
         .select("property_id", "unit_id", "lease_start_date", "lease_end_date", F.explode(ends).alias("forecast_month_end"))
         .filter((F.col("lease_start_date") <= e) & (e <= F.col("lease_end_date")))
         .groupBy("property_id", "forecast_month_end")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
@@ -18,6 +19,19 @@ from ..operators import clean, conform, financial, leasing, maintenance, reconci
 from ..sources.reader import LazySources, read_sources
 
 
+# Intermediates that most reports read more than once (for example conformed charges feed the
+# allocations, receivables, collections and ageing); with ``reuse`` they are persisted so one
+# job computes each of them once. Persisted blocks lost with an executor are recomputed from
+# their lineage.
+SHARED = frozenset(
+    {
+        "clean_leases", "clean_charges", "clean_payments", "conform_charges",
+        "conform_allocations", "conform_status_events", "work_order_performance",
+        "property_pnl_monthly", "maintenance_monthly", "expiration_exposure",
+    }
+)
+
+
 class Portfolio:
     def __init__(
         self,
@@ -25,11 +39,29 @@ class Portfolio:
         raw: Mapping[str, DataFrame],
         as_of: AsOf | str | None = None,
         excluded_journals=None,
+        reuse: bool = True,
     ):
         self.spark = spark
         self.raw = raw
         self.t = AsOf.of(as_of)
         self.excluded_journals = excluded_journals
+        self.reuse = reuse
+
+    def __getattribute__(self, name: str):
+        value = object.__getattribute__(self, name)
+        if name in SHARED and object.__getattribute__(self, "reuse"):
+            marked = object.__getattribute__(self, "__dict__").setdefault("_persisted", set())
+            if name not in marked:
+                marked.add(name)
+                value = value.persist(StorageLevel.MEMORY_AND_DISK)
+                object.__getattribute__(self, "__dict__")[name] = value
+        return value
+
+    def release(self) -> None:
+        """Drop the persisted intermediates of this portfolio."""
+        for name in self.__dict__.get("_persisted", ()):
+            self.__dict__[name].unpersist()
+        self.__dict__["_persisted"] = set()
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, as_of=None, lazy: bool = True, **kw) -> "Portfolio":

@@ -63,7 +63,8 @@ def build_portfolio_warehouse(
     ``out_root/release/release_checks``; ``block_on_failure`` raises on a blocking failure.
     """
     raw = read_sources(spark, source_path)
-    p = Portfolio(spark, raw, as_of)
+    # Layers are published and read back, so nothing needs to be persisted in memory.
+    p = Portfolio(spark, raw, as_of, reuse=False)
     built = []
     for layer, names in LAYERS:
         for name in names:
