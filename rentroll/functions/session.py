@@ -1,0 +1,34 @@
+"""Session settings for running the jobs at scale.
+
+The jobs rely on adaptive execution: it broadcasts dimension tables only while their
+measured size is under the threshold (and falls back to sort-merge joins beyond it), splits
+skewed join partitions (one property can hold a large share of all charges), and coalesces
+small shuffle partitions. The shuffle starts wide enough for the input size and is coalesced
+towards the advisory partition size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int | None = None) -> dict[str, str]:
+    """Runtime SQL settings for a delivery of ``input_bytes`` (compressed Parquet)."""
+    initial = 200 if not input_bytes else max(200, int(input_bytes * 4 // ADVISORY_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int | None = None) -> None:
+    for key, value in scale_settings(input_bytes).items():
+        spark.conf.set(key, value)

@@ -40,8 +40,8 @@ def _keep(df: DataFrame, cond: Column) -> DataFrame:
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def clean_properties(raw: DataFrame) -> DataFrame:
-    df = raw.select(
+def normalize_properties(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "property_id",
         F.trim(_c("property_name")).alias("property_name"),
         _code_upper("market_id").alias("market_id"),
@@ -51,11 +51,15 @@ def clean_properties(raw: DataFrame) -> DataFrame:
         "active_to",
         *PROVENANCE,
     )
+
+
+def clean_properties(raw: DataFrame) -> DataFrame:
+    df = normalize_properties(raw)
     return _keep(df, _c("property_id").isNotNull() & _valid_interval("active_from", "active_to"))
 
 
-def clean_units(raw: DataFrame) -> DataFrame:
-    df = raw.select(
+def normalize_units(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "unit_id",
         "property_id",
         F.trim(_c("unit_number")).alias("unit_number"),
@@ -65,6 +69,10 @@ def clean_units(raw: DataFrame) -> DataFrame:
         "active_to",
         *PROVENANCE,
     )
+
+
+def clean_units(raw: DataFrame) -> DataFrame:
+    df = normalize_units(raw)
     return _keep(
         df,
         _c("unit_id").isNotNull()
@@ -73,21 +81,29 @@ def clean_units(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_tenants(raw: DataFrame) -> DataFrame:
-    df = raw.select(
+def normalize_tenants(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "tenant_id", F.trim(_c("tenant_name")).alias("tenant_name"), "created_date", *PROVENANCE
     )
+
+
+def clean_tenants(raw: DataFrame) -> DataFrame:
+    df = normalize_tenants(raw)
     return _keep(df, _c("tenant_id").isNotNull() & _c("created_date").isNotNull())
 
 
-def clean_vendors(raw: DataFrame) -> DataFrame:
-    df = raw.select(
+def normalize_vendors(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "vendor_id",
         F.trim(_c("vendor_name")).alias("vendor_name"),
         "active_from",
         "active_to",
         *PROVENANCE,
     )
+
+
+def clean_vendors(raw: DataFrame) -> DataFrame:
+    df = normalize_vendors(raw)
     return _keep(df, _c("vendor_id").isNotNull() & _valid_interval("active_from", "active_to"))
 
 
@@ -98,6 +114,14 @@ LEASE_COLUMNS = [
 ]
 
 
+def normalize_leases(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        "lease_id", "property_id", "unit_id", "tenant_id", "lease_start_date",
+        "lease_end_date", "move_in_date", "move_out_date", "signed_date", "monthly_rent",
+        "renewal_of_lease_id", _code_lower("outcome").alias("lease_outcome"), *PROVENANCE,
+    )
+
+
 def clean_leases(raw: DataFrame) -> DataFrame:
     """Valid lease terms, without those that overlap an earlier term of the same unit.
 
@@ -106,11 +130,7 @@ def clean_leases(raw: DataFrame) -> DataFrame:
     Instead of pairing leases, one window over each unit computes the largest end of the
     leases sorted before L (and, for one-day leases, of those starting strictly earlier).
     """
-    df = raw.select(
-        "lease_id", "property_id", "unit_id", "tenant_id", "lease_start_date",
-        "lease_end_date", "move_in_date", "move_out_date", "signed_date", "monthly_rent",
-        "renewal_of_lease_id", _code_lower("outcome").alias("lease_outcome"), *PROVENANCE,
-    )
+    df = normalize_leases(raw)
     valid = _keep(
         df,
         _c("lease_id").isNotNull()
@@ -148,14 +168,18 @@ CHARGE_COLUMNS = [
 ]
 
 
-def clean_charges(raw: DataFrame) -> DataFrame:
-    """Valid charges; rows equal in every column collapse to one."""
-    df = raw.select(
+def normalize_charges(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "charge_id", "property_id", "unit_id", "lease_id", "tenant_id", "charge_date",
         "due_date", _code_lower("charge_type").alias("charge_type"),
         _c("amount").alias("charge_amount"), "approved_credit_amount", "posted_at",
         *PROVENANCE,
     )
+
+
+def clean_charges(raw: DataFrame) -> DataFrame:
+    """Valid charges; rows equal in every column collapse to one."""
+    df = normalize_charges(raw)
     kept = _keep(
         df,
         _c("charge_id").isNotNull()
@@ -170,12 +194,16 @@ def clean_charges(raw: DataFrame) -> DataFrame:
     return kept.dropDuplicates()
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    df = raw.select(
+def normalize_payments(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "payment_id", "property_id", "tenant_id", "payment_date",
         _c("amount").alias("payment_amount"), _code_lower("status").alias("payment_status"),
         "posted_at", *PROVENANCE,
     )
+
+
+def clean_payments(raw: DataFrame) -> DataFrame:
+    df = normalize_payments(raw)
     return _keep(
         df,
         _c("payment_id").isNotNull() & _c("payment_date").isNotNull() & (_c("payment_amount") >= 0),
@@ -188,13 +216,17 @@ ALLOCATION_COLUMNS = [
 ]
 
 
+def normalize_allocations(raw: DataFrame) -> DataFrame:
+    return raw.select(*ALLOCATION_COLUMNS)
+
+
 def clean_allocations(raw: DataFrame, payments: DataFrame, charges: DataFrame) -> DataFrame:
     """Allocations whose payment and charge exist and share property and tenant.
 
     One row per matching (payment row, charge row) pair, as an inner join gives.
     """
     alloc = _keep(
-        raw.select(*ALLOCATION_COLUMNS),
+        normalize_allocations(raw),
         _c("payment_allocation_id").isNotNull()
         & _c("allocation_date").isNotNull()
         & (_c("allocated_amount") >= 0),
@@ -216,6 +248,17 @@ GL_COLUMNS = [
 ]
 
 
+def normalize_gl_entries(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        "gl_entry_id", "journal_id", "property_id", "posting_date",
+        _code_upper("account_code").alias("account_code"),
+        F.trim(_c("account_name")).alias("account_name"),
+        _code_lower("account_type").alias("account_type"),
+        "debit_amount", "credit_amount", _c("description").alias("entry_description"),
+        *PROVENANCE,
+    )
+
+
 def clean_gl_entries(
     raw: DataFrame,
     excluded_journals: Sequence[str] | None = None,
@@ -226,14 +269,7 @@ def clean_gl_entries(
     ``excluded_journals`` lists journal ids to drop; by default every journal whose id ends
     in ``excluded_suffix`` is dropped. Unbalanced journals are kept.
     """
-    df = raw.select(
-        "gl_entry_id", "journal_id", "property_id", "posting_date",
-        _code_upper("account_code").alias("account_code"),
-        F.trim(_c("account_name")).alias("account_name"),
-        _code_lower("account_type").alias("account_type"),
-        "debit_amount", "credit_amount", _c("description").alias("entry_description"),
-        *PROVENANCE,
-    )
+    df = normalize_gl_entries(raw)
     cond = (
         _c("gl_entry_id").isNotNull()
         & _c("journal_id").isNotNull()
@@ -249,14 +285,18 @@ def clean_gl_entries(
     return _keep(df, cond)
 
 
-def clean_budgets(raw: DataFrame) -> DataFrame:
-    df = raw.select(
+def normalize_budgets(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "budget_id", "property_id", F.trunc("budget_month", "month").alias("budget_month"),
         _code_upper("account_code").alias("account_code"),
         F.trim(_c("account_name")).alias("account_name"),
         _code_lower("account_type").alias("account_type"),
         "budget_amount", *PROVENANCE,
     )
+
+
+def clean_budgets(raw: DataFrame) -> DataFrame:
+    df = normalize_budgets(raw)
     return _keep(
         df,
         _c("budget_id").isNotNull() & _c("budget_month").isNotNull() & (_c("budget_amount") >= 0),
@@ -270,15 +310,19 @@ WORK_ORDER_COLUMNS = [
 ]
 
 
-def clean_work_orders(raw: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Valid work orders of a known vendor (orders without a vendor drop out)."""
-    df = raw.select(
+def normalize_work_orders(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "work_order_id", "property_id", "unit_id", "vendor_id", "opened_at",
         "first_response_at", "closed_at", _code_lower("status").alias("work_order_status"),
         _code_lower("priority").alias("priority"), _code_lower("category").alias("category"),
         _code_lower("maintenance_type").alias("maintenance_type"), "labor_cost",
         "material_cost", "vendor_cost", *PROVENANCE,
     )
+
+
+def clean_work_orders(raw: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Valid work orders of a known vendor (orders without a vendor drop out)."""
+    df = normalize_work_orders(raw)
     opened = _c("opened_at")
     kept = _keep(
         df,
@@ -301,13 +345,16 @@ EVENT_COLUMNS = [
 ]
 
 
-def clean_status_events(raw: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """Events of valid orders, not before the order opened, with a positive sequence."""
-    df = raw.select(
+def normalize_status_events(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "status_event_id", "work_order_id", _code_lower("status").alias("work_order_status"),
         "event_at", "event_sequence", *PROVENANCE,
     )
-    df = _keep(df, _c("status_event_id").isNotNull() & (_c("event_sequence") > 0))
+
+
+def clean_status_events(raw: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Events of valid orders, not before the order opened, with a positive sequence."""
+    df = _keep(normalize_status_events(raw), _c("status_event_id").isNotNull() & (_c("event_sequence") > 0))
     orders = work_orders.select("work_order_id", _c("opened_at").alias("_opened_at"))
     joined = df.join(orders, "work_order_id")
     return _keep(joined, _c("event_at") >= _c("_opened_at")).select(*EVENT_COLUMNS)
@@ -337,3 +384,26 @@ def clean_rent_benchmarks(raw: DataFrame) -> DataFrame:
         & (_c("fiscal_year") > 0)
         & (_c("fmr_amount") >= 0),
     )
+
+
+
+NORMALIZERS = {
+    "rental_properties": normalize_properties,
+    "rental_units": normalize_units,
+    "tenants": normalize_tenants,
+    "service_vendors": normalize_vendors,
+    "leases": normalize_leases,
+    "charges": normalize_charges,
+    "payments": normalize_payments,
+    "payment_allocations": normalize_allocations,
+    "gl_entries": normalize_gl_entries,
+    "budgets": normalize_budgets,
+    "work_orders": normalize_work_orders,
+    "work_order_status_history": normalize_status_events,
+}
+
+
+def normalize_source(raw: DataFrame, table: str) -> DataFrame:
+    """The normalised rows of one raw table before any row is dropped: codes trimmed and
+    case-folded, names trimmed, columns renamed and unused ones dropped."""
+    return NORMALIZERS[table](raw)

@@ -64,6 +64,38 @@ def conform_allocations(
     )
 
 
+LEASE_FACT_COLUMNS = [
+    "lease_id", "property_id", "unit_id", "tenant_id", "lease_start_date", "lease_end_date",
+    "move_in_date", "move_out_date", "signed_date", "monthly_rent", "renewal_of_lease_id",
+    "lease_outcome", *PROVENANCE,
+]
+PAYMENT_FACT_COLUMNS = [
+    "payment_id", "property_id", "tenant_id", "payment_date", "payment_amount",
+    "payment_status", "posted_at", *PROVENANCE,
+]
+LEDGER_FACT_COLUMNS = [
+    "gl_entry_id", "journal_id", "property_id", "posting_date", "account_code", "account_name",
+    "account_type", "debit_amount", "credit_amount", "entry_description", *PROVENANCE,
+]
+BUDGET_FACT_COLUMNS = [
+    "budget_id", "property_id", "budget_month", "account_code", "account_name", "account_type",
+    "budget_amount", *PROVENANCE,
+]
+
+
+def conform_facts(
+    leases: DataFrame, payments: DataFrame, gl: DataFrame, budgets: DataFrame
+) -> dict[str, DataFrame]:
+    """Leases, payments, ledger lines and budgets in their conformed column order (no
+    row logic)."""
+    return {
+        "leases": leases.select(*LEASE_FACT_COLUMNS),
+        "payments": payments.select(*PAYMENT_FACT_COLUMNS),
+        "gl_entries": gl.select(*LEDGER_FACT_COLUMNS),
+        "budgets": budgets.select(*BUDGET_FACT_COLUMNS),
+    }
+
+
 def allocation_totals(allocations: DataFrame, as_of: AsOf) -> DataFrame:
     """Per charge: allocations dated on or before the reporting date, summed and counted.
 

@@ -281,6 +281,42 @@ def leasing_worklist(actions: DataFrame, property_ids: Sequence[str] | None = No
     )
 
 
+def expiration_worklist(exposure: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Expiring leases, unmitigated first, then soonest, then lowest rent."""
+    rows = in_scope(exposure, property_ids).select(
+        "lease_id", "property_name", "unit_number", "tenant_name", "expiration_date",
+        "days_to_expiration", "contractual_monthly_rent", "mitigation_status", "is_mitigated",
+    )
+    return with_position(
+        rows,
+        [
+            F.asc("is_mitigated"),
+            F.asc_nulls_last("days_to_expiration"),
+            F.asc_nulls_last("contractual_monthly_rent"),
+            F.asc("lease_id"),
+        ],
+        "worklist_position",
+    )
+
+
+def delinquency_worklist(aging: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Unpaid charges, oldest first, then largest balance."""
+    rows = in_scope(aging, property_ids).select(
+        "charge_id", "property_name", "unit_number", "tenant_name", "due_date",
+        "days_past_due", "aging_bucket", "outstanding_balance",
+    )
+    return with_position(
+        rows,
+        [
+            F.desc_nulls_last("days_past_due"),
+            F.desc_nulls_last("outstanding_balance"),
+            F.asc("charge_id"),
+            F.asc("due_date"),
+        ],
+        "worklist_position",
+    )
+
+
 def operations_kpis(
     monthly: DataFrame, queue: DataFrame, property_ids: Sequence[str] | None = None
 ) -> DataFrame:

@@ -33,3 +33,10 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Publish several tables as ``root/<name>`` (full refresh each) and return the published
+    tables by name, in the order given, so a caller can publish one layer and build the next
+    from its published rows."""
+    return {name: publish(spark, df, os.path.join(root, name)) for name, df in tables.items()}
