@@ -20,9 +20,10 @@ from ..sources.reader import LazySources, read_sources
 
 
 # Intermediates that most reports read more than once (for example conformed charges feed the
-# allocations, receivables, collections and ageing); with ``reuse`` they are persisted so one
-# job computes each of them once. Persisted blocks lost with an executor are recomputed from
-# their lineage.
+# allocations, receivables, collections and ageing). With ``reuse`` (the default) they are
+# persisted so one job computes each of them once; persisted blocks lost with an executor are
+# recomputed from their lineage. ``reuse="checkpoint"`` instead writes them once below
+# spark.checkpoint.dir and cuts their lineage.
 SHARED = frozenset(
     {
         "clean_leases", "clean_charges", "clean_payments", "conform_charges",
@@ -39,7 +40,7 @@ class Portfolio:
         raw: Mapping[str, DataFrame],
         as_of: AsOf | str | None = None,
         excluded_journals=None,
-        reuse: bool = True,
+        reuse: bool | str = True,
     ):
         self.spark = spark
         self.raw = raw
@@ -53,7 +54,10 @@ class Portfolio:
             marked = object.__getattribute__(self, "__dict__").setdefault("_persisted", set())
             if name not in marked:
                 marked.add(name)
-                value = value.persist(StorageLevel.MEMORY_AND_DISK)
+                if object.__getattribute__(self, "reuse") == "checkpoint":
+                    value = value.checkpoint(eager=True)
+                else:
+                    value = value.persist(StorageLevel.MEMORY_AND_DISK)
                 object.__getattribute__(self, "__dict__")[name] = value
         return value
 
