@@ -130,7 +130,12 @@ class Portfolio:
     # Conformed -----------------------------------------------------------------------
     @cached_property
     def conform_charges(self) -> DataFrame:
-        return conform.conform_charges(self.clean_charges, self.clean_leases)
+        charges = conform.conform_charges(self.clean_charges, self.clean_leases)
+        if self.reuse:
+            # Allocations, receivables, collections and ageing all meet the charges on
+            # charge_id: partition the persisted charges on it once so those joins reuse it.
+            charges = charges.repartition("charge_id")
+        return charges
 
     @cached_property
     def conform_allocations(self) -> DataFrame:
