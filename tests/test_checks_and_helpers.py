@@ -67,11 +67,22 @@ def test_missing_column_stops_the_read(spark):
     src = reader.read_sources(spark, data_dir("sf0.001"))
     for name, df in src.items():
         out = df.drop("tenant_name") if name == "tenants" else df
+        if name == "budgets":
+            out = out.withColumn("budget_amount", F.col("budget_amount").cast("double"))
         out.write.parquet(os.path.join(folder, f"{name}.parquet"))
-    problems = reader.validate_source_schemas(spark, folder).collect()
-    assert [(p.table_name, p.column_name, p.problem) for p in problems] == [("tenants", "tenant_name", "missing")]
+    problems = sorted(
+        (p.table_name, p.column_name, p.actual_type, p.problem)
+        for p in reader.validate_source_schemas(spark, folder).collect()
+    )
+    assert problems == [
+        ("budgets", "budget_amount", "double", "type_mismatch"),
+        ("tenants", "tenant_name", None, "missing"),
+    ]
     with pytest.raises(reader.SourceSchemaError):
         reader.read_sources(spark, folder)
+    # A mistyped column is read with its declared type.
+    typed = reader.read_sources(spark, folder, ("budgets",))["budgets"]
+    assert dict(typed.dtypes)["budget_amount"] == "decimal(18,2)"
 
 
 def test_positions_equal_a_global_row_number(spark):
