@@ -10,7 +10,7 @@ import pytest
 import compare
 from conftest import data_dir
 from rentroll.plans import jobs
-from rentroll.reference_sql import oracle_statements
+from rentroll.sql_statements import oracle_statements
 
 STATEMENTS = oracle_statements()
 
