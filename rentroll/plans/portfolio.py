@@ -1,13 +1,14 @@
 """Wiring of the operators for one delivery and one reporting date.
 
 ``Portfolio`` reads the raw tables once (typed and schema-checked) and exposes every cleaned,
-conformed and report DataFrame as a lazily built attribute. Nothing here triggers a Spark
-action: each attribute is a logical plan that Catalyst optimises when a caller writes or
-collects it.
+conformed and report DataFrame as a lazily built attribute: a logical plan that Catalyst
+optimises when a caller writes or collects it. Only ``reuse="checkpoint"`` runs a job while
+building (to write a shared intermediate once).
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -20,17 +21,23 @@ from ..sources.reader import LazySources, read_sources
 
 
 # Intermediates that most reports read more than once (for example conformed charges feed the
-# allocations, receivables, collections and ageing). With ``reuse`` (the default) they are
-# persisted so one job computes each of them once; persisted blocks lost with an executor are
-# recomputed from their lineage. ``reuse="checkpoint"`` instead writes them once below
-# spark.checkpoint.dir and cuts their lineage.
-SHARED = frozenset(
-    {
-        "clean_leases", "clean_charges", "clean_payments", "conform_charges",
-        "conform_allocations", "conform_status_events", "work_order_performance",
-        "property_pnl_monthly", "maintenance_monthly", "expiration_exposure",
-    }
-)
+# allocations, receivables, collections and ageing) are declared with ``shared``. With
+# ``reuse`` (the default) they are persisted so one job computes each of them once; persisted
+# blocks lost with an executor are recomputed from their lineage. ``reuse="checkpoint"``
+# instead writes them once below spark.checkpoint.dir and cuts their lineage.
+def shared(build):
+    """A lazily built DataFrame attribute that is materialised once when reused."""
+
+    @functools.wraps(build)
+    def attribute(self: "Portfolio") -> DataFrame:
+        df = build(self)
+        if self.reuse == "checkpoint":
+            return df.checkpoint(eager=True)
+        if self.reuse:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
+
+    return cached_property(attribute)
 
 
 class Portfolio:
@@ -48,24 +55,11 @@ class Portfolio:
         self.excluded_journals = excluded_journals
         self.reuse = reuse
 
-    def __getattribute__(self, name: str):
-        value = object.__getattribute__(self, name)
-        if name in SHARED and object.__getattribute__(self, "reuse"):
-            marked = object.__getattribute__(self, "__dict__").setdefault("_persisted", set())
-            if name not in marked:
-                marked.add(name)
-                if object.__getattribute__(self, "reuse") == "checkpoint":
-                    value = value.checkpoint(eager=True)
-                else:
-                    value = value.persist(StorageLevel.MEMORY_AND_DISK)
-                object.__getattribute__(self, "__dict__")[name] = value
-        return value
-
     def release(self) -> None:
-        """Drop the persisted intermediates of this portfolio."""
-        for name in self.__dict__.get("_persisted", ()):
-            self.__dict__[name].unpersist()
-        self.__dict__["_persisted"] = set()
+        """Unpersist the shared intermediates this portfolio has materialised."""
+        for value in list(self.__dict__.values()):
+            if isinstance(value, DataFrame) and value.is_cached:
+                value.unpersist()
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, as_of=None, lazy: bool = True, **kw) -> "Portfolio":
@@ -91,15 +85,15 @@ class Portfolio:
     def clean_vendors(self) -> DataFrame:
         return clean.clean_vendors(self.raw["service_vendors"])
 
-    @cached_property
+    @shared
     def clean_leases(self) -> DataFrame:
         return clean.clean_leases(self.raw["leases"])
 
-    @cached_property
+    @shared
     def clean_charges(self) -> DataFrame:
         return clean.clean_charges(self.raw["charges"])
 
-    @cached_property
+    @shared
     def clean_payments(self) -> DataFrame:
         return clean.clean_payments(self.raw["payments"])
 
@@ -128,7 +122,7 @@ class Portfolio:
         )
 
     # Conformed -----------------------------------------------------------------------
-    @cached_property
+    @shared
     def conform_charges(self) -> DataFrame:
         charges = conform.conform_charges(self.clean_charges, self.clean_leases)
         if self.reuse:
@@ -137,7 +131,7 @@ class Portfolio:
             charges = charges.repartition("charge_id")
         return charges
 
-    @cached_property
+    @shared
     def conform_allocations(self) -> DataFrame:
         return conform.conform_allocations(
             self.clean_allocations, self.clean_payments, self.conform_charges
@@ -147,7 +141,7 @@ class Portfolio:
     def conform_work_orders(self) -> DataFrame:
         return conform.conform_work_orders(self.clean_work_orders)
 
-    @cached_property
+    @shared
     def conform_status_events(self) -> DataFrame:
         return conform.conform_status_events(self.clean_status_events, self.conform_work_orders)
 
@@ -179,7 +173,7 @@ class Portfolio:
         return reconcile.reconcile_payments(self.clean_payments, self.conform_allocations, self.t)
 
     # Financial -----------------------------------------------------------------------
-    @cached_property
+    @shared
     def property_pnl_monthly(self) -> DataFrame:
         return financial.property_pnl_monthly(
             self.clean_gl_entries, self.clean_budgets, self.clean_properties, self.t
@@ -251,7 +245,7 @@ class Portfolio:
     def vacancy_episodes(self) -> DataFrame:
         return leasing.vacancy_episodes(self.clean_leases, self.clean_properties, self.t)
 
-    @cached_property
+    @shared
     def expiration_exposure(self) -> DataFrame:
         return leasing.expiration_exposure(
             self.clean_leases, self.dim_units, self.clean_properties, self.clean_tenants, self.t
@@ -289,7 +283,7 @@ class Portfolio:
         return leasing.leasing_controls(self.reconcile_receivables, self.clean_leases, self.t)
 
     # Maintenance ---------------------------------------------------------------------
-    @cached_property
+    @shared
     def work_order_performance(self) -> DataFrame:
         return maintenance.work_order_performance(
             self.conform_work_orders,
@@ -301,7 +295,7 @@ class Portfolio:
             self.t,
         )
 
-    @cached_property
+    @shared
     def maintenance_monthly(self) -> DataFrame:
         return maintenance.maintenance_monthly(
             self.work_order_performance, self.dim_units, self.clean_properties, self.t
