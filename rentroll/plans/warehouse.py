@@ -39,6 +39,15 @@ REPORTS = [
 ]
 LAYERS = (("clean", CLEAN), ("conformed", CONFORMED), ("report", REPORTS))
 
+# Large reports read one period at a time are laid out by that period, so a month's (or a
+# day's) panel reads only its folder.
+PARTITION_BY = {
+    "ledger_drillthrough": ["performance_month"],
+    "expense_drivers": ["performance_month"],
+    "category_monthly": ["month_start_date"],
+    "daily_occupancy": ["occupancy_date"],
+}
+
 BUILD_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -68,7 +77,9 @@ def build_portfolio_warehouse(
     built = []
     for layer, names in LAYERS:
         for name in names:
-            table = publish(spark, getattr(p, name), os.path.join(out_root, layer, name))
+            table = publish(
+                spark, getattr(p, name), os.path.join(out_root, layer, name), PARTITION_BY.get(name, ())
+            )
             # Later tables read the published rows, not the lineage that produced them.
             setattr(p, name, table)
             built.append((name, layer, table.count()))

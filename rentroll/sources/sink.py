@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,14 +27,24 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return os.path.join(shared_root(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
-def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def publish(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` to ``path`` as a full refresh and return the published table.
 
-    The returned DataFrame reads the written files with the writer's schema, so later jobs
-    start from the published rows instead of recomputing the lineage.
+    With ``partition_by`` the table is laid out in one folder per value of those columns, so
+    readers that filter on them (a month, a day) read only the matching folders. The
+    returned DataFrame reads the written files with the writer's schema and column order, so
+    later jobs start from the published rows instead of recomputing the lineage.
     """
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if partition_by:
+        # Range-partitioning on the layout columns gives each task a contiguous run of
+        # periods: few files per folder, and a large period is still split across tasks.
+        ranged = df.repartitionByRange(*[F.col(c) for c in partition_by])
+        ranged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
