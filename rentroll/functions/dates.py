@@ -98,6 +98,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def month_start(day: Column) -> Column:
+    """First day of the month of a date."""
     return F.trunc(day, "month")
 
 

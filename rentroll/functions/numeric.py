@@ -14,14 +14,17 @@ MONEY = "decimal(18,2)"
 
 
 def col_or(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def money(c: Column | str) -> Column:
+    """Cast to decimal(18,2)."""
     return col_or(c).cast(MONEY)
 
 
 def dbl(c: Column | str) -> Column:
+    """Cast to double."""
     return col_or(c).cast("double")
 
 
@@ -48,8 +51,10 @@ def pct(num: Column | str, den: Column | str, scale: int = 2, precision: int = 7
 
 
 def zero_money() -> Column:
+    """A decimal(18,2) zero."""
     return F.lit(0).cast(MONEY)
 
 
 def sum_money(c: Column | str) -> Column:
+    """Sum typed as decimal(18,2)."""
     return F.sum(col_or(c)).cast(MONEY)

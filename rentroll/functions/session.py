@@ -30,5 +30,6 @@ def scale_settings(input_bytes: int | None = None) -> dict[str, str]:
 
 
 def apply_scale_settings(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Set the scale settings on a live session."""
     for key, value in scale_settings(input_bytes).items():
         spark.conf.set(key, value)

@@ -41,6 +41,7 @@ def _keep(df: DataFrame, cond: Column) -> DataFrame:
 
 
 def normalize_properties(raw: DataFrame) -> DataFrame:
+    """Property rows with trimmed names, upper-cased codes and the stated unit count."""
     return raw.select(
         "property_id",
         F.trim(_c("property_name")).alias("property_name"),
@@ -54,11 +55,13 @@ def normalize_properties(raw: DataFrame) -> DataFrame:
 
 
 def clean_properties(raw: DataFrame) -> DataFrame:
+    """Properties with an id and a consistent active interval."""
     df = normalize_properties(raw)
     return _keep(df, _c("property_id").isNotNull() & _valid_interval("active_from", "active_to"))
 
 
 def normalize_units(raw: DataFrame) -> DataFrame:
+    """Unit rows with trimmed numbers and without bedroom, bathroom and area columns."""
     return raw.select(
         "unit_id",
         "property_id",
@@ -72,6 +75,7 @@ def normalize_units(raw: DataFrame) -> DataFrame:
 
 
 def clean_units(raw: DataFrame) -> DataFrame:
+    """Units with an id, a consistent active interval and a non-negative market rent."""
     df = normalize_units(raw)
     return _keep(
         df,
@@ -82,17 +86,20 @@ def clean_units(raw: DataFrame) -> DataFrame:
 
 
 def normalize_tenants(raw: DataFrame) -> DataFrame:
+    """Tenant rows with trimmed names."""
     return raw.select(
         "tenant_id", F.trim(_c("tenant_name")).alias("tenant_name"), "created_date", *PROVENANCE
     )
 
 
 def clean_tenants(raw: DataFrame) -> DataFrame:
+    """Tenants with an id and a creation date."""
     df = normalize_tenants(raw)
     return _keep(df, _c("tenant_id").isNotNull() & _c("created_date").isNotNull())
 
 
 def normalize_vendors(raw: DataFrame) -> DataFrame:
+    """Vendor rows with trimmed names and without the specialty."""
     return raw.select(
         "vendor_id",
         F.trim(_c("vendor_name")).alias("vendor_name"),
@@ -103,6 +110,7 @@ def normalize_vendors(raw: DataFrame) -> DataFrame:
 
 
 def clean_vendors(raw: DataFrame) -> DataFrame:
+    """Vendors with an id and a consistent active interval."""
     df = normalize_vendors(raw)
     return _keep(df, _c("vendor_id").isNotNull() & _valid_interval("active_from", "active_to"))
 
@@ -115,6 +123,7 @@ LEASE_COLUMNS = [
 
 
 def normalize_leases(raw: DataFrame) -> DataFrame:
+    """Lease rows with the outcome folded to lower case; status dropped."""
     return raw.select(
         "lease_id", "property_id", "unit_id", "tenant_id", "lease_start_date",
         "lease_end_date", "move_in_date", "move_out_date", "signed_date", "monthly_rent",
@@ -169,6 +178,7 @@ CHARGE_COLUMNS = [
 
 
 def normalize_charges(raw: DataFrame) -> DataFrame:
+    """Charge rows with the type folded to lower case and the amount as charge_amount."""
     return raw.select(
         "charge_id", "property_id", "unit_id", "lease_id", "tenant_id", "charge_date",
         "due_date", _code_lower("charge_type").alias("charge_type"),
@@ -195,6 +205,7 @@ def clean_charges(raw: DataFrame) -> DataFrame:
 
 
 def normalize_payments(raw: DataFrame) -> DataFrame:
+    """Payment rows with the amount as payment_amount and the status folded; method dropped."""
     return raw.select(
         "payment_id", "property_id", "tenant_id", "payment_date",
         _c("amount").alias("payment_amount"), _code_lower("status").alias("payment_status"),
@@ -203,6 +214,7 @@ def normalize_payments(raw: DataFrame) -> DataFrame:
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
+    """Payments with an id, a date and a non-negative amount."""
     df = normalize_payments(raw)
     return _keep(
         df,
@@ -217,6 +229,7 @@ ALLOCATION_COLUMNS = [
 
 
 def normalize_allocations(raw: DataFrame) -> DataFrame:
+    """Allocation rows without the synthetic flag."""
     return raw.select(*ALLOCATION_COLUMNS)
 
 
@@ -249,6 +262,7 @@ GL_COLUMNS = [
 
 
 def normalize_gl_entries(raw: DataFrame) -> DataFrame:
+    """Ledger rows with folded codes and types, trimmed names; work order dropped."""
     return raw.select(
         "gl_entry_id", "journal_id", "property_id", "posting_date",
         _code_upper("account_code").alias("account_code"),
@@ -286,6 +300,7 @@ def clean_gl_entries(
 
 
 def normalize_budgets(raw: DataFrame) -> DataFrame:
+    """Budget rows with months truncated and folded codes and types."""
     return raw.select(
         "budget_id", "property_id", F.trunc("budget_month", "month").alias("budget_month"),
         _code_upper("account_code").alias("account_code"),
@@ -296,6 +311,7 @@ def normalize_budgets(raw: DataFrame) -> DataFrame:
 
 
 def clean_budgets(raw: DataFrame) -> DataFrame:
+    """Budgets with an id, a month and a non-negative amount."""
     df = normalize_budgets(raw)
     return _keep(
         df,
@@ -311,6 +327,7 @@ WORK_ORDER_COLUMNS = [
 
 
 def normalize_work_orders(raw: DataFrame) -> DataFrame:
+    """Work-order rows with folded status, priority, category and type; description dropped."""
     return raw.select(
         "work_order_id", "property_id", "unit_id", "vendor_id", "opened_at",
         "first_response_at", "closed_at", _code_lower("status").alias("work_order_status"),
@@ -346,6 +363,7 @@ EVENT_COLUMNS = [
 
 
 def normalize_status_events(raw: DataFrame) -> DataFrame:
+    """Status events with the status folded to lower case."""
     return raw.select(
         "status_event_id", "work_order_id", _code_lower("status").alias("work_order_status"),
         "event_at", "event_sequence", *PROVENANCE,

@@ -113,6 +113,7 @@ def allocation_totals(allocations: DataFrame, as_of: AsOf) -> DataFrame:
 
 
 def conform_work_orders(work_orders: DataFrame) -> DataFrame:
+    """Work orders with total_cost = labor + material + vendor cost."""
     cols = [c for c in work_orders.columns if c not in PROVENANCE]
     return work_orders.select(
         *cols,
@@ -199,6 +200,7 @@ def dim_rent_benchmarks(benchmarks: DataFrame) -> DataFrame:
 
 
 def dim_properties(properties: DataFrame) -> DataFrame:
+    """Property dimension (no date filter)."""
     return properties.select(
         "property_id", "property_name", "market_id", "property_class", "stated_unit_count",
         "active_from", "active_to", *PROVENANCE,
@@ -206,8 +208,10 @@ def dim_properties(properties: DataFrame) -> DataFrame:
 
 
 def dim_tenants(tenants: DataFrame) -> DataFrame:
+    """Tenant dimension."""
     return tenants.select("tenant_id", "tenant_name", "created_date", *PROVENANCE)
 
 
 def dim_vendors(vendors: DataFrame) -> DataFrame:
+    """Vendor dimension."""
     return vendors.select("vendor_id", "vendor_name", "active_from", "active_to", *PROVENANCE)

@@ -411,6 +411,7 @@ def occupancy_scenario(
 
 
 def aging_bucket(days: Column) -> Column:
+    """Ageing bucket of a days-past-due value: current, 1-30, 31-60, 61-90 or 90+."""
     return (
         F.when(days <= 0, "current")
         .when(days <= 30, "1-30")

@@ -91,6 +91,7 @@ def check_accepted_values(
     raw: Mapping[str, DataFrame],
     accepted: Mapping[tuple[str, str], Sequence[str]] = ACCEPTED_VALUES,
 ) -> DataFrame:
+    """Normalised code values outside their allowed sets, with row counts."""
     parts = []
     for (table, column), allowed in accepted.items():
         if table not in raw:
@@ -207,6 +208,7 @@ def check_exclusive_ranges(leases: DataFrame) -> DataFrame:
 
 
 def check_overallocated_charges(charges: DataFrame, allocations: DataFrame, as_of: AsOf | None = None) -> DataFrame:
+    """Conformed charges whose allocations dated by the date exceed their net amount."""
     t = AsOf.of(as_of)
     totals = allocation_totals(allocations, t)
     return charges.join(totals, "charge_id").filter(
@@ -244,6 +246,7 @@ def check_review_queue(pnl: DataFrame, queue: DataFrame) -> DataFrame:
 
 
 def check_contribution(contribution: DataFrame) -> DataFrame:
+    """Months whose property NOI misses the portfolio total or whose shares miss one."""
     per_month = contribution.groupBy("performance_month").agg(
         money(F.sum("noi")).alias("property_noi"),
         money(F.max("portfolio_noi")).alias("portfolio_noi"),
@@ -256,6 +259,7 @@ def check_contribution(contribution: DataFrame) -> DataFrame:
 
 
 def check_delinquency_ties(aging: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Leases whose aged balance differs from the positive reconciled receivable."""
     keys = ["property_id", "tenant_id", "lease_id"]
     mart = aging.groupBy(*keys).agg(F.sum("outstanding_balance").alias("_m"))
     rec = receivables.groupBy(*keys).agg(F.sum("ending_ar_balance").alias("_r"))
@@ -291,6 +295,7 @@ def check_expiration_cluster(
 
 
 def check_backlog_ties(backlog: DataFrame, queue: DataFrame, as_of: AsOf | None = None) -> DataFrame:
+    """Properties whose backlog in the reporting month differs from the open-order queue."""
     t = AsOf.of(as_of)
     last = backlog.filter(F.col("month_start_date") == t.as_of_month_col).select("property_id", "backlog_count")
     counts = queue.groupBy("property_id").agg(F.count(F.lit(1)).alias("_q"))
@@ -450,4 +455,5 @@ def diff_tables(
 
 
 def raw_schema_columns(table: str) -> list[str]:
+    """Declared column names of a raw table."""
     return [f.name for f in SCHEMAS[table].fields]

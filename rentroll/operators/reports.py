@@ -66,6 +66,7 @@ def active_properties(properties: DataFrame, date: dt.date | str | None = None)
 def scope_latest_month(
     pnl: DataFrame, property_ids: Sequence[str] | None = None, date: dt.date | str | None = None
 ) -> DataFrame:
+    """NOI of the chosen properties in the latest month on or before the date."""
     return scope_report(pnl, property_ids, date).select("property_id", "performance_month", "noi")
 
 
@@ -102,6 +103,7 @@ def top_review_items(
 def noi_trend(
     pnl: DataFrame, date: dt.date | str | None = None, property_ids: Sequence[str] | None = None
 ) -> DataFrame:
+    """Monthly portfolio NOI, budget NOI, revenue and expense on or before the date."""
     d = F.lit(_date(date, AsOf().as_of))
     rows = in_scope(pnl.filter(F.col("performance_month") <= d), property_ids)
     return rows.groupBy("performance_month").agg(
@@ -125,6 +127,7 @@ def variance_ranking(
 def peer_gap_ranking(
     peers: DataFrame, date: dt.date | str | None = None, property_ids: Sequence[str] | None = None
 ) -> DataFrame:
+    """Latest NOI-per-unit gaps to peers, largest shortfall first."""
     rows = scope_report(peers, property_ids, date).select(
         "property_id", "property_name", "performance_month", "noi_per_unit",
         "peer_average_noi_per_unit", "noi_per_unit_vs_peer",
@@ -152,6 +155,7 @@ def collections_ranking(
     date: dt.date | str | None = None,
     property_ids: Sequence[str] | None = None,
 ) -> DataFrame:
+    """Latest collection rates, weakest first, then the largest balance."""
     rows = scope_report(collections, property_ids, date).select(
         "property_id", "property_name", "performance_month",
         (F.col("collection_rate").cast("double") * F.lit(100.0)).alias("collection_rate_pct"),
@@ -175,6 +179,7 @@ def top_ledger_entries(
     k: int = 250,
     property_ids: Sequence[str] | None = None,
 ) -> DataFrame:
+    """The k largest revenue and expense lines of the latest month."""
     rows = scope_report(drill, property_ids, date)
     return (
         rows.orderBy(F.desc(F.abs("actual_amount")), "property_name", "gl_entry_id")
@@ -233,6 +238,7 @@ def occupancy_outlook(scenario: DataFrame, property_ids: Sequence[str] | None =
 
 
 def expiration_ladder(exposure: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Expiring leases per month and mitigation status: count and rent."""
     return in_scope(exposure, property_ids).groupBy("expiration_month", "mitigation_status").agg(
         F.count(F.lit(1)).alias("lease_count"),
         money(F.sum("contractual_monthly_rent")).alias("contractual_monthly_rent"),
@@ -240,6 +246,7 @@ def expiration_ladder(exposure: DataFrame, property_ids: Sequence[str] | None =
 
 
 def renewal_rates(renewals: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Expirations, renewals, turnovers and renewal percent per property name."""
     return (
         in_scope(renewals, property_ids)
         .groupBy("property_name")
@@ -253,6 +260,7 @@ def renewal_rates(renewals: DataFrame, property_ids: Sequence[str] | None = None
 
 
 def vacancy_summary(vacancies: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Episodes, mean and longest vacancy per property name, longest mean first."""
     return (
         in_scope(vacancies, property_ids)
         .groupBy("property_name")
@@ -266,6 +274,7 @@ def vacancy_summary(vacancies: DataFrame, property_ids: Sequence[str] | None = N
 
 
 def aging_summary(aging: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Outstanding balance and charge count per ageing bucket."""
     return in_scope(aging, property_ids).groupBy("aging_bucket").agg(
         money(F.sum("outstanding_balance")).alias("outstanding_balance"),
         F.count(F.lit(1)).alias("charge_count"),
@@ -273,6 +282,7 @@ def aging_summary(aging: DataFrame, property_ids: Sequence[str] | None = None) -
 
 
 def leasing_worklist(actions: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Leasing actions by priority score, highest first."""
     rows = in_scope(actions, property_ids).select(
         "action_id", "action_type", "property_name", "tenant_name", "priority_score", "priority_tier"
     )
@@ -346,6 +356,7 @@ def _latest_month(monthly: DataFrame, property_ids=None) -> DataFrame:
 def service_ranking(
     monthly: DataFrame, backlog: DataFrame, property_ids: Sequence[str] | None = None
 ) -> DataFrame:
+    """Latest month's service and backlog per property, most overdue first."""
     rows = _latest_month(monthly, property_ids).join(
         backlog.select("property_id", "month_start_date", "backlog_count", "breached_backlog_count"),
         ["property_id", "month_start_date"],
@@ -366,6 +377,7 @@ def service_ranking(
 
 
 def workload_trend(monthly: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Monthly orders per 100 units and reactive share, as ratios of sums."""
     n = F.sum("work_order_count")
     return in_scope(monthly, property_ids).groupBy("month_start_date").agg(
         safe_div(F.lit(100.0) * n, F.sum("active_rentable_units")).alias("work_orders_per_100_units"),
@@ -374,6 +386,7 @@ def workload_trend(monthly: DataFrame, property_ids: Sequence[str] | None = None
 
 
 def category_movers(categories: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Latest month's orders, change and cost per category, largest rise first."""
     return (
         _latest_month(categories, property_ids)
         .groupBy("category")
@@ -389,6 +402,7 @@ def category_movers(categories: DataFrame, property_ids: Sequence[str] | None =
 
 
 def cost_per_unit_ranking(monthly: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Latest month's maintenance cost per active unit, highest first."""
     rows = _latest_month(monthly, property_ids).select(
         "property_id", "property_name", "total_maintenance_cost", "cost_per_active_unit"
     )
@@ -398,6 +412,7 @@ def cost_per_unit_ranking(monthly: DataFrame, property_ids: Sequence[str] | None
 
 
 def cost_change_ranking(decomposition: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Latest month's cost change per property, largest absolute change first."""
     rows = _latest_month(decomposition, property_ids).select(
         "property_id", "property_name", "total_cost_change", "volume_cost_effect",
         "severity_mix_cost_effect", "unit_cost_effect", "primary_cost_driver",
@@ -410,6 +425,7 @@ def cost_change_ranking(decomposition: DataFrame, property_ids: Sequence[str] |
 
 
 def recurrence_summary(recurring: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Repeat repairs, distinct units and cost per property name and category."""
     return in_scope(recurring, property_ids).groupBy("property_name", "category").agg(
         F.count(F.lit(1)).alias("repeat_count"),
         F.countDistinct("unit_id").alias("distinct_units"),
@@ -418,6 +434,7 @@ def recurrence_summary(recurring: DataFrame, property_ids: Sequence[str] | None
 
 
 def open_order_worklist(queue: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Open orders by priority weight, then age, heaviest and oldest first."""
     rows = in_scope(queue, property_ids).select(
         "work_order_id", "property_name", "priority", "priority_weight", "open_age_days",
         "recommended_action",

@@ -22,6 +22,7 @@ from .portfolio import Portfolio
 def financial_panels(
     p: Portfolio, property_ids: Sequence[str] = (), date: dt.date | None = None
 ) -> dict[str, DataFrame]:
+    """Headline, review queue, trend, variance, peer, expense, collections and ledger panels."""
     d = date or p.t.as_of
     return {
         "headline": reports.financial_kpis(p.property_pnl_monthly, property_ids, d),
@@ -36,6 +37,7 @@ def financial_panels(
 
 
 def leasing_panels(p: Portfolio, property_ids: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Headline, outlook, ladder, renewal, vacancy, ageing and worklist panels."""
     return {
         "headline": reports.leasing_kpis(
             p.monthly_occupancy, p.expiration_exposure, p.delinquency_aging, p.leasing_action_queue,
@@ -53,6 +55,7 @@ def leasing_panels(p: Portfolio, property_ids: Sequence[str] = ()) -> dict[str,
 
 
 def operations_panels(p: Portfolio, property_ids: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Headline, service, workload, category, cost, repeat-repair and worklist panels."""
     return {
         "headline": reports.operations_kpis(p.maintenance_monthly, p.operations_action_queue, property_ids),
         "service": reports.service_ranking(p.maintenance_monthly, p.backlog_monthly, property_ids),

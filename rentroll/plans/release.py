@@ -87,4 +87,5 @@ def enforce(summary: DataFrame) -> None:
 
 
 def run_release_checks(p: Portfolio) -> DataFrame:
+    """Summary of every release check over one portfolio."""
     return summarise(release_checks(p))

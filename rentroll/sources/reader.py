@@ -22,6 +22,7 @@ class SourceSchemaError(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a raw table below a delivery root (a .parquet file or a folder)."""
     parquet = os.path.join(root, f"{name}.parquet")
     if "://" in root or os.path.exists(parquet):
         return parquet

@@ -17,6 +17,7 @@ MODULES = (sql_clean, sql_financial, sql_leasing, sql_maintenance, sql_reports)
 
 
 def definitions() -> dict[str, str]:
+    """Every query's statement by name."""
     out: dict[str, str] = {}
     for module in MODULES:
         out.update(module.STATEMENTS)
@@ -48,5 +49,6 @@ def statement(name: str, defs: dict[str, str] | None = None) -> str:
 
 
 def oracle_statements() -> dict[str, str]:
+    """Every query as one self-contained statement, by name."""
     defs = definitions()
     return {name: statement(name, defs) for name in defs}
