@@ -54,3 +54,20 @@ def test_property_scope_filters_every_scoped_panel(spark):
     names = {r.property_name for r in p.clean_properties.filter(F.col("property_id").isin(some)).collect()}
     worklist = dashboards.leasing_panels(p, some)["worklist"].collect()
     assert worklist and {r.property_name for r in worklist} <= names
+
+
+def test_reports_for_an_early_date_or_an_unknown_property_are_empty(spark):
+    import datetime as dt
+
+    folder = data_dir("sf0.001")
+    early = dt.date(2020, 1, 31)
+    assert jobs.variance_ranking(spark, folder, date=early).count() == 0
+    assert jobs.top_review_items(spark, folder, date=early).count() == 0
+    assert jobs.scope_latest_month(spark, folder, property_ids=["NO-SUCH-PROPERTY"]).count() == 0
+    [kpi] = jobs.financial_kpis(spark, folder, property_ids=["NO-SUCH-PROPERTY"]).collect()
+    assert kpi.performance_month is None and kpi.noi is None and kpi.noi_margin is None
+    # The month is chosen before the property filter, so a real property keeps the latest month.
+    latest = jobs.scope_latest_month(spark, folder).first().performance_month
+    some = jobs.active_properties(spark, folder).first().property_id
+    rows = jobs.scope_latest_month(spark, folder, property_ids=[some]).collect()
+    assert all(r.performance_month == latest for r in rows)
