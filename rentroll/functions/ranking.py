@@ -29,10 +29,11 @@ def with_position(
 
     ``order`` should end in a unique tie-breaker so positions are deterministic.
     """
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range partitions (it only merges
+    # adjacent ones, so the order across partitions is kept).
+    by_range = df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(partitions, *order)
     ranged = (
-        df.repartitionByRange(partitions, *order)
+        by_range
         .withColumn(_PART, F.spark_partition_id())
         .checkpoint(eager=True)
     )

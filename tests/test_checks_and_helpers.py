@@ -125,3 +125,10 @@ def test_rent_benchmark_cleaning_keeps_valid_rows(spark):
     )
     out = dim_rent_benchmarks(clean_rent_benchmarks(df)).collect()
     assert [(r.benchmark_key, r.market_id, r.county_name) for r in out] == [("M1|2026|2", "M1", "Alameda")]
+
+
+def test_positions_with_adaptive_partition_count(spark):
+    df = spark.range(3000).select(F.col("id"), (F.col("id") * 7919 % 1000).alias("x"))
+    got = with_position(df, [F.desc("x"), F.asc("id")], "pos")
+    want = df.withColumn("want", F.row_number().over(Window.orderBy(F.desc("x"), F.asc("id"))))
+    assert got.join(want, ["id"]).filter(F.col("pos") != F.col("want")).count() == 0
