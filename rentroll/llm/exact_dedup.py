@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 FIRST_DIGIT = 64
 GROWTH = 64
 
-_TEXT, _LENGTH, _PREFIX = "__text", "__length", "__prefix"
+_LENGTH, _PREFIX = "__length", "__prefix"
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -29,25 +29,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     results = ("keep_id", "group_size", "kept")
     columns = [c for c in docs.columns if c not in results]
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     width = FIRST_DIGIT
-    level = docs.select(*columns, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias(_TEXT))
-    level = level.withColumn(_LENGTH, F.octet_length(_TEXT))
+    level = docs.select(*columns, F.octet_length(text).alias(_LENGTH))
     parts = []
     while True:
-        rows = level.withColumn(_PREFIX, F.substring(_TEXT, 1, width))
-        shared = rows.groupBy(_LENGTH, _PREFIX).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-        nodes = shared.select(_LENGTH, _PREFIX)
+        rows = level.withColumn(_PREFIX, F.substring(text, 1, width))
+        shared = rows.groupBy(_LENGTH, _PREFIX).count().where("count > 1").select(_LENGTH, _PREFIX)
         parts.append(
-            rows.join(nodes, [_LENGTH, _PREFIX], "left_anti")
+            rows.join(shared, [_LENGTH, _PREFIX], "left_anti")
             .select(*columns, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
         )
-        level = rows.join(nodes, [_LENGTH, _PREFIX], "left_semi").drop(_PREFIX).checkpoint()
+        level = rows.join(shared, [_LENGTH, _PREFIX], "left_semi").drop(_PREFIX).checkpoint()
         longest = level.agg(F.max(_LENGTH)).first()[0]
         if longest is None or longest <= width:
             break
         width = min(width * GROWTH, 2**31 - 1)
-    classes = level.groupBy(_TEXT).agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    parts.append(level.join(classes, _TEXT).select(*columns, "keep_id", "group_size"))
+    classes = level.groupBy(text.alias(_PREFIX)).agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    parts.append(level.withColumn(_PREFIX, text).join(classes, _PREFIX).select(*columns, "keep_id", "group_size"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

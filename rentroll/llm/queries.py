@@ -87,9 +87,9 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of its group of equal texts."""
-    found = exact_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    return found.select("doc_id", "keep_id", "group_size", "kept", digest)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", digest)
+    return exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def measure_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
