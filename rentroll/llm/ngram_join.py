@@ -9,22 +9,24 @@ documents must agree in the remaining words.
 
 *Join.* Linked sets differ in size by a third at most. Sizes are cut into bands of ratio 4/3, and
 each pair of neighbouring bands has its own blocks, wide enough for about four shingles. Documents
-are joined on equal words. 52 words per document and pair of bands are used: a pair just at the
-threshold agrees in each with a probability of a third at least, so that fewer than one such pair in
-10^9 is missed; more similar pairs are missed far more rarely. Sets below 171 shingles are joined on
-single shingles instead, the rarest quarter of each set, which misses nothing.
+are joined on equal words. Up to 57 words per document and pair of bands are used: a pair just at the
+threshold agrees in each with a probability of a third at least. It thus agrees in four or more but for one
+case in a million, and far more surely if it is more similar, so every document may leave out its three most
+frequent words, which are those of passages that many documents share. Sets below 171 shingles are
+joined on single shingles instead, the rarest quarter of each set, which misses nothing.
 
 *Verify.* Equal sets are one class from the start. Within a group of equal words every class is
 first compared with the smallest one only; the components that this yields leave few pairs to
-compare: those in one group but not yet in one component. Every comparison counts the common
-shingles exactly.
+compare: those in one group but not yet in one component. Parity bits, whose Hamming distance is
+another lower bound of the symmetric difference, rule most false pairs out; the others are decided by
+an exact count of common shingles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +37,8 @@ PERCENT = 75
 RATIO = 4 / 3
 SMALL = 128
 BLOCK = 4.0
-BLOCKS_USED = 52
+BLOCKS_USED = 57
+FREQUENT = 3
 
 
 def _keys(shingles: np.ndarray) -> np.ndarray:
@@ -54,16 +57,38 @@ def _keys(shingles: np.ndarray) -> np.ndarray:
             at = (used >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
             first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
             words = np.bitwise_xor.reduceat(used, first)
-            found.append(mix(words + mix(at[first] + np.uint64((pair + 1) << 40))))
+            keys = mix(words + mix(at[first] + np.uint64((pair + 1) << 40)))
+            found.append(keys >> np.uint64(1) << np.uint64(1) | np.uint64(pair % 2))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
 _SKETCH = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n", "x", "s")]
-    + [T.StructField("keys", T.ArrayType(T.LongType()))]
+    + [T.StructField("bits", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
 )
 
 
+def _bits(shingles: np.ndarray) -> bytes:
+    """Parity bits: each shingle flips one of 64, 128, 256, ... bits, at least as many as shingles."""
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+@F.pandas_udf(T.BooleanType())
+def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether the differing bits leave room for the similarity of linked sets."""
+    out = []
+    for x, y, both in zip(a, b, sizes):
+        p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        while len(p) > len(q):
+            p = p[: len(p) // 2] ^ p[len(p) // 2 :]
+        while len(q) > len(p):
+            q = q[: len(q) // 2] ^ q[len(q) // 2 :]
+        out.append(int(np.bitwise_count(p ^ q).sum()) * (100 + PERCENT) <= (100 - PERCENT) * both)
+    return pd.Series(out, dtype=bool)
+
+
 @F.pandas_udf(_SKETCH)
 def _sketch(texts: pd.Series) -> pd.DataFrame:
     rows = []
@@ -71,7 +96,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
         h = shingle_set(text)
         exclusive = int(np.bitwise_xor.reduce(h).view(np.int64)) if len(h) else 0
         total = int(mix(h ^ np.uint64(0x5555555555555555)).sum().view(np.int64)) if len(h) else 0
-        rows.append((len(h), exclusive, total, _keys(h) if len(h) else []))
+        rows.append((len(h), exclusive, total, _bits(h) if len(h) else b"", _keys(h) if len(h) else []))
     return pd.DataFrame(rows, columns=_SKETCH.names)
 
 
@@ -92,7 +117,11 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """The linked pairs: the bit sketches rule most others out before whole sets are compared."""
+    pairs = pairs.join(sketches.select(F.col("rep").alias("a"), F.col("n").alias("n"), F.col("bits").alias("p")), "a")
+    pairs = pairs.join(sketches.select(F.col("rep").alias("b"), F.col("n").alias("m"), F.col("bits").alias("q")), "b")
+    pairs = pairs.where(_may_link("p", "q", F.col("n") + F.col("m"))).select("a", "b")
     left = pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("p")), "a")
     both = left.join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("q")), "b")
     return both.where(_linked("p", "q")).select("a", "b")
@@ -111,21 +140,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = texts.select("id", _sketch("t").alias("k")).select("id", "k.*").checkpoint()
     kinds = (
         sketched.where("n > 0").groupBy("n", "x", "s")
-        .agg(F.min("id").alias("rep"), F.first("keys").alias("keys"))
+        .agg(F.min("id").alias("rep"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
     )
-    keyed = kinds.select("rep", "n", F.explode("keys").alias("key"), F.size("keys").alias("m"))
+    keyed = kinds.select("rep", "n", F.posexplode("keys").alias("pos", "key"))
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = keyed.join(counts, "key")
-    # Of a small set, the singly held shingles come first in order of rarity; what is left of the
-    # quarter after them goes to the rarest shared ones.
-    small = shared.where(F.col("n") < SMALL)
-    held = small.groupBy("rep").agg(F.count(F.lit(1)).alias("held"))
-    ranked = small.join(held, "rep").withColumn(
-        "place", F.expr("n - held + row_number() over (partition by rep order by df, key)")
+    # Single shingles come first in the keys of small sets. Those that no other set has are the rarest, and
+    # what is left of the quarter goes to the rarest shared ones. Of words, the most frequent ones go.
+    single = F.col("pos") < F.when(F.col("n") < SMALL * RATIO, F.col("n")).otherwise(0)
+    kind = F.when(single, F.lit(2)).otherwise(F.col("key").bitwiseAND(1))
+    own = Window.partitionBy("rep", "kind")
+    ranked = shared.withColumn("kind", kind).withColumn("held", F.count(F.lit(1)).over(own)).withColumn(
+        "place", F.row_number().over(own.orderBy("df", "key"))
     )
-    prefix = ranked.where(F.expr(f"place <= n - ceil(n * {PERCENT} / 100) + 1")).select("key", "rep", "n")
-    hits = shared.where(F.col("n") >= SMALL).select("key", "rep", "n").unionAll(prefix).checkpoint()
+    hits = ranked.where(F.expr(f"""
+        if(kind = 2, n - held + place <= n - ceil(n * {PERCENT} / 100) + 1, place <= held - {FREQUENT})
+    """)).select("key", "rep", "n").checkpoint()
 
+    sketches = kinds.select("rep", "n", "bits")
     involved = hits.select(F.col("rep").alias("id")).distinct()
     sets = (
         texts.join(involved, "id", "left_semi").select(F.col("id").alias("rep"), _shingle_bytes("t").alias("shingles"))
@@ -137,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         hits.join(pivots, "key").select(F.col("rep").alias("a"), "n", F.col("p.rep").alias("b"), F.col("p.n").alias("m"))
         .where((F.col("a") > F.col("b")) & sized).select("a", "b").distinct()
     )
-    links = _verify(stars, sets).checkpoint()
+    links = _verify(stars, sketches, sets).checkpoint()
     grouped = connected_components(links)
 
     placed = hits.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
@@ -147,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = placed.join(open_keys, "key").checkpoint()
     other = rest.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
     pairs = rest.withColumnRenamed("rep", "a").join(other, "key").where((F.col("c") < F.col("d")) & sized)
-    missing = _verify(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), sets)
+    missing = _verify(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), sketches, sets)
     grouped = connected_components(links.unionAll(missing))
 
     members = sketched.select("id", "n", "x", "s").join(kinds.select("n", "x", "s", "rep"), ["n", "x", "s"], "left")
