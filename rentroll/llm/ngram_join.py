@@ -39,12 +39,17 @@ SMALL = 128
 BLOCK = 4.0
 BLOCKS_USED = 57
 FREQUENT = 3
+BROADCAST_ROWS = 1_000_000
+_SINGLE = 2
 
 
 def _keys(shingles: np.ndarray) -> np.ndarray:
-    """The join keys of one set: a mixed hash of band, block and the XOR of the block."""
+    """The join keys of one set: a mixed hash of band, block and the XOR of the block.
+
+    The last two bits tell single shingles from the words of the lower and the upper pair of bands.
+    """
     n = len(shingles)
-    found = [mix(shingles)] if n < SMALL * RATIO else []
+    found = [mix(shingles) >> np.uint64(2) << np.uint64(2) | np.uint64(_SINGLE)] if n < SMALL * RATIO else []
     if n >= SMALL:
         band = int(np.floor(np.log(n / SMALL) / np.log(RATIO)))
         for pair in (band - 1, band):
@@ -58,7 +63,7 @@ def _keys(shingles: np.ndarray) -> np.ndarray:
             first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
             words = np.bitwise_xor.reduceat(used, first)
             keys = mix(words + mix(at[first] + np.uint64((pair + 1) << 40)))
-            found.append(keys >> np.uint64(1) << np.uint64(1) | np.uint64(pair % 2))
+            found.append(keys >> np.uint64(2) << np.uint64(2) | np.uint64(pair % 2))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
@@ -142,23 +147,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketched.where("n > 0").groupBy("n", "x", "s")
         .agg(F.min("id").alias("rep"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
     )
-    keyed = kinds.select("rep", "n", F.posexplode("keys").alias("pos", "key"))
+    sketches = kinds.select("rep", "n", "bits")
+    keyed = kinds.select("rep", F.explode("keys").alias("key"))
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = keyed.join(counts, "key")
-    # Single shingles come first in the keys of small sets. Those that no other set has are the rarest, and
-    # what is left of the quarter goes to the rarest shared ones. Of words, the most frequent ones go.
-    single = F.col("pos") < F.when(F.col("n") < SMALL * RATIO, F.col("n")).otherwise(0)
-    kind = F.when(single, F.lit(2)).otherwise(F.col("key").bitwiseAND(1))
+    # The single shingles that no other set has are the rarest; what is left of the quarter goes to the
+    # rarest shared ones. Of words, the most frequent ones go.
     own = Window.partitionBy("rep", "kind")
-    ranked = shared.withColumn("kind", kind).withColumn("held", F.count(F.lit(1)).over(own)).withColumn(
-        "place", F.row_number().over(own.orderBy("df", "key"))
+    ranked = (
+        shared.join(kinds.select("rep", "n"), "rep")
+        .withColumn("kind", F.col("key").bitwiseAND(3))
+        .withColumn("held", F.count(F.lit(1)).over(own))
+        .withColumn("place", F.row_number().over(own.orderBy("df", "key")))
     )
     hits = ranked.where(F.expr(f"""
-        if(kind = 2, n - held + place <= n - ceil(n * {PERCENT} / 100) + 1, place <= held - {FREQUENT})
+        if(kind = {_SINGLE}, n - held + place <= n - ceil(n * {PERCENT} / 100) + 1, place <= held - {FREQUENT})
     """)).select("key", "rep", "n").checkpoint()
 
-    sketches = kinds.select("rep", "n", "bits")
-    involved = hits.select(F.col("rep").alias("id")).distinct()
+    involved = hits.select(F.col("rep").alias("id")).distinct().checkpoint()
+    if involved.count() <= BROADCAST_ROWS:
+        involved = F.broadcast(involved)
     sets = (
         texts.join(involved, "id", "left_semi").select(F.col("id").alias("rep"), _shingle_bytes("t").alias("shingles"))
         .checkpoint()
