@@ -173,14 +173,14 @@ def _in_order(spans: list[Span]) -> str:
 
 
 def find_identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans and the disguised ones that overlap no plain span of their kind.
+    """Plain spans and the disguised ones that no plain span of their kind covers.
 
     Positions count code points, ends are exclusive; null counts as empty.
     """
     plain = plain_spans(text or "")
     hidden = [
         (kind, a, b) for kind, a, b in disguised_spans(text or "")
-        if not any(kind == k and a < d and c < b for k, c, d in plain)
+        if not any(kind == k and c <= a and b <= d for k, c, d in plain)
     ]
     return plain, hidden
 
