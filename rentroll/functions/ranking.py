@@ -2,8 +2,8 @@
 
 ``row_number()`` over a window without ``partitionBy`` moves every row into one task. Worklists
 and rankings here grow with the portfolio, so positions are computed the way a distributed sort
-works instead: range-partition on the sort keys, number rows inside each partition, and add the
-row counts of all earlier partitions. The only single-task step is a running sum over one row
+works instead: range-partition and sort on the keys, take each row's place in its partition, and add
+the row counts of all earlier partitions. The only single-task step is a running sum over one row
 per partition.
 
 The range-partitioned rows are checkpointed (reliably, below ``spark.checkpoint.dir``) before
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART = "__pos_part"
-_LOCAL = "__pos_local"
+_ID = "__pos_id"
 _OFFSET = "__pos_offset"
 _COUNT = "__pos_count"
 
@@ -32,27 +32,18 @@ def with_position(
     # Without an explicit count, adaptive execution sizes the range partitions (it only merges
     # adjacent ones, so the order across partitions is kept).
     by_range = df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(partitions, *order)
+    # The id's upper bits number the range partition, its lower 33 bits the row within it.
     ranged = (
-        by_range
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+        by_range.sortWithinPartitions(*order).withColumn(_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     )
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
-    )
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
+    part, local = F.shiftright(_ID, 33), F.col(_ID).bitwiseAND((1 << 33) - 1)
+    counts = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
     # One row per range partition: the running total of earlier partitions.
-    offsets = counts.select(
-        _PART,
-        F.coalesce(
-            F.sum(_COUNT).over(
-                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias(_OFFSET),
-    )
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET))
     return (
-        local.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int"))
-        .drop(_PART, _LOCAL, _OFFSET)
+        ranged.withColumn(_PART, part)
+        .join(F.broadcast(offsets), _PART)
+        .withColumn(name, (local + F.col(_OFFSET) + 1).cast("int"))
+        .drop(_PART, _ID, _OFFSET)
     )

@@ -382,7 +382,7 @@ def clean_rent_benchmarks(raw: DataFrame) -> DataFrame:
     """Fair-market-rent benchmark rows by market, bedrooms and fiscal year.
 
     Expects ``market_id, state_code, county_name, bedrooms, fiscal_year, fmr_amount,
-    source_url`` plus provenance. Keeps rows with a market, bedrooms >= 0, a positive fiscal
+    benchmark_label, source_url`` plus provenance. Keeps rows with a market, bedrooms >= 0, a positive fiscal
     year and a non-negative amount.
     """
     df = raw.select(
@@ -392,6 +392,7 @@ def clean_rent_benchmarks(raw: DataFrame) -> DataFrame:
         "bedrooms",
         "fiscal_year",
         "fmr_amount",
+        "benchmark_label",
         _c("source_url").alias("benchmark_source_url"),
         *PROVENANCE,
     )
@@ -403,25 +404,3 @@ def clean_rent_benchmarks(raw: DataFrame) -> DataFrame:
         & (_c("fmr_amount") >= 0),
     )
 
-
-
-NORMALIZERS = {
-    "rental_properties": normalize_properties,
-    "rental_units": normalize_units,
-    "tenants": normalize_tenants,
-    "service_vendors": normalize_vendors,
-    "leases": normalize_leases,
-    "charges": normalize_charges,
-    "payments": normalize_payments,
-    "payment_allocations": normalize_allocations,
-    "gl_entries": normalize_gl_entries,
-    "budgets": normalize_budgets,
-    "work_orders": normalize_work_orders,
-    "work_order_status_history": normalize_status_events,
-}
-
-
-def normalize_source(raw: DataFrame, table: str) -> DataFrame:
-    """The normalised rows of one raw table before any row is dropped: codes trimmed and
-    case-folded, names trimmed, columns renamed and unused ones dropped."""
-    return NORMALIZERS[table](raw)

@@ -64,38 +64,6 @@ def conform_allocations(
     )
 
 
-LEASE_FACT_COLUMNS = [
-    "lease_id", "property_id", "unit_id", "tenant_id", "lease_start_date", "lease_end_date",
-    "move_in_date", "move_out_date", "signed_date", "monthly_rent", "renewal_of_lease_id",
-    "lease_outcome", *PROVENANCE,
-]
-PAYMENT_FACT_COLUMNS = [
-    "payment_id", "property_id", "tenant_id", "payment_date", "payment_amount",
-    "payment_status", "posted_at", *PROVENANCE,
-]
-LEDGER_FACT_COLUMNS = [
-    "gl_entry_id", "journal_id", "property_id", "posting_date", "account_code", "account_name",
-    "account_type", "debit_amount", "credit_amount", "entry_description", *PROVENANCE,
-]
-BUDGET_FACT_COLUMNS = [
-    "budget_id", "property_id", "budget_month", "account_code", "account_name", "account_type",
-    "budget_amount", *PROVENANCE,
-]
-
-
-def conform_facts(
-    leases: DataFrame, payments: DataFrame, gl: DataFrame, budgets: DataFrame
-) -> dict[str, DataFrame]:
-    """Leases, payments, ledger lines and budgets in their conformed column order (no
-    row logic)."""
-    return {
-        "leases": leases.select(*LEASE_FACT_COLUMNS),
-        "payments": payments.select(*PAYMENT_FACT_COLUMNS),
-        "gl_entries": gl.select(*LEDGER_FACT_COLUMNS),
-        "budgets": budgets.select(*BUDGET_FACT_COLUMNS),
-    }
-
-
 def allocation_totals(allocations: DataFrame, as_of: AsOf) -> DataFrame:
     """Per charge: allocations dated on or before the reporting date, summed and counted.
 
@@ -140,27 +108,6 @@ def dim_units(units: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def dim_calendar(spark: SparkSession, as_of: AsOf | None = None) -> DataFrame:
-    """One row per day from the history start to the forecast end."""
-    t = AsOf.of(as_of)
-    day = F.col("calendar_date")
-    return spark.range(1).select(
-        F.explode(F.sequence(t.history_start_col, t.forecast_end_col)).alias("calendar_date")
-    ).select(
-        "calendar_date",
-        F.year(day).alias("calendar_year"),
-        F.quarter(day).alias("calendar_quarter"),
-        F.month(day).alias("calendar_month"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.trunc(day, "month").alias("month_start_date"),
-        F.last_day(day).alias("month_end_date"),
-        (F.weekday(day) + 1).alias("iso_day_of_week"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-        (day <= t.as_of_col).alias("is_on_or_before_as_of"),
-        (day > t.as_of_col).alias("is_forecast_day"),
-    )
-
-
 # Service-level targets per priority, in hours: (priority, response, resolution).
 SLA_TARGETS = [
     ("emergency", 1, 8),
@@ -190,28 +137,12 @@ def dim_sla_policy(spark: SparkSession, as_of: AsOf | None = None) -> DataFrame:
 
 
 def dim_rent_benchmarks(benchmarks: DataFrame) -> DataFrame:
-    """Rent benchmarks keyed by market, fiscal year and bedrooms joined by '|'."""
-    return benchmarks.select(
-        F.concat_ws(
-            "|", "market_id", F.col("fiscal_year").cast("string"), F.col("bedrooms").cast("string")
-        ).alias("benchmark_key"),
-        *benchmarks.columns,
-    )
-
-
-def dim_properties(properties: DataFrame) -> DataFrame:
-    """Property dimension (no date filter)."""
-    return properties.select(
-        "property_id", "property_name", "market_id", "property_class", "stated_unit_count",
-        "active_from", "active_to", *PROVENANCE,
+    """Rent benchmarks, one row per market, fiscal year and bedrooms, keyed by the three
+    joined by '|'. Of rows that repeat a key, the one loaded last stays."""
+    keys = ["market_id", "fiscal_year", "bedrooms"]
+    rest = [c for c in benchmarks.columns if c not in keys]
+    latest = benchmarks.groupBy(*keys).agg(
+        F.max(F.struct(F.col("source_loaded_at").alias("_at"), F.col("source_record_id").alias("_id"), *rest)).alias("_row")
     )
-
-
-def dim_tenants(tenants: DataFrame) -> DataFrame:
-    """Tenant dimension."""
-    return tenants.select("tenant_id", "tenant_name", "created_date", *PROVENANCE)
-
-
-def dim_vendors(vendors: DataFrame) -> DataFrame:
-    """Vendor dimension."""
-    return vendors.select("vendor_id", "vendor_name", "active_from", "active_to", *PROVENANCE)
+    key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("benchmark_key")
+    return latest.select(key, *keys, *[F.col(f"_row.{c}").alias(c) for c in rest])

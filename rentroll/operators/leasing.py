@@ -490,7 +490,7 @@ def leasing_action_queue(
             F.date_format("expiration_date", "yyyy-MM-dd"),
             F.lit("; monthly rent "),
             F.format_number(rent, 2),
-            F.lit("."),
+            F.lit(")."),
         ).alias("evidence"),
         F.lit(EXPIRATION_ACTION).alias("recommended_action"),
         t.as_of_col.alias("analytics_as_of_date"),
@@ -518,13 +518,13 @@ def leasing_action_queue(
             "standard"
         ).alias("priority_tier"),
         F.concat(
-            F.lit("Outstanding rent "),
+            F.lit("Owes "),
             F.format_number(bal, 2),
-            F.lit("; oldest charge "),
+            F.lit(" in rent, the first of it for "),
             a.cast("string"),
-            F.lit(" days past due; buckets "),
+            F.lit(" days (age groups: "),
             F.col("_buckets"),
-            F.lit("."),
+            F.lit(")."),
         ).alias("evidence"),
         F.lit(DELINQUENCY_ACTION).alias("recommended_action"),
         t.as_of_col.alias("analytics_as_of_date"),

@@ -454,6 +454,3 @@ def diff_tables(
     return schema.unionByName(missing).unionByName(values)
 
 
-def raw_schema_columns(table: str) -> list[str]:
-    """Declared column names of a raw table."""
-    return [f.name for f in SCHEMAS[table].fields]

@@ -291,40 +291,24 @@ def leasing_worklist(actions: DataFrame, property_ids: Sequence[str] | None = No
     )
 
 
-def expiration_worklist(exposure: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
-    """Expiring leases, unmitigated first, then soonest, then lowest rent."""
+def expiring_lease_worklist(exposure: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Expiring leases: those without a successor first, then the soonest."""
     rows = in_scope(exposure, property_ids).select(
-        "lease_id", "property_name", "unit_number", "tenant_name", "expiration_date",
-        "days_to_expiration", "contractual_monthly_rent", "mitigation_status", "is_mitigated",
-    )
-    return with_position(
-        rows,
-        [
-            F.asc("is_mitigated"),
-            F.asc_nulls_last("days_to_expiration"),
-            F.asc_nulls_last("contractual_monthly_rent"),
-            F.asc("lease_id"),
-        ],
-        "worklist_position",
+        "lease_id", "property_name", "unit_number", "tenant_name", "expiration_date", "days_to_expiration",
+        "contractual_monthly_rent", "mitigation_status", "successor_lease_id", "successor_signed_date", "is_mitigated",
     )
+    order = ["is_mitigated", "days_to_expiration", "contractual_monthly_rent", "lease_id"]
+    return with_position(rows, [F.asc(c) for c in order], "worklist_position").drop("is_mitigated")
 
 
-def delinquency_worklist(aging: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
-    """Unpaid charges, oldest first, then largest balance."""
+def unpaid_charge_worklist(aging: DataFrame, property_ids: Sequence[str] | None = None) -> DataFrame:
+    """Unpaid rent charges: longest overdue first, then the largest balance."""
     rows = in_scope(aging, property_ids).select(
-        "charge_id", "property_name", "unit_number", "tenant_name", "due_date",
-        "days_past_due", "aging_bucket", "outstanding_balance",
-    )
-    return with_position(
-        rows,
-        [
-            F.desc_nulls_last("days_past_due"),
-            F.desc_nulls_last("outstanding_balance"),
-            F.asc("charge_id"),
-            F.asc("due_date"),
-        ],
-        "worklist_position",
+        "property_name", "unit_number", "tenant_name", "charge_id", "lease_id", "due_date", "net_charge_amount",
+        "allocated_payment_amount", "outstanding_balance", "days_past_due", "aging_bucket",
     )
+    order = [F.desc("days_past_due"), F.desc("outstanding_balance"), *map(F.asc, ("charge_id", "lease_id", "net_charge_amount"))]
+    return with_position(rows, order, "worklist_position")
 
 
 def operations_kpis(

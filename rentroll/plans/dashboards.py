@@ -49,8 +49,8 @@ def leasing_panels(p: Portfolio, property_ids: Sequence[str] = ()) -> dict[str,
         "vacancies": reports.vacancy_summary(p.vacancy_episodes, property_ids),
         "ageing": reports.aging_summary(p.delinquency_aging, property_ids),
         "worklist": reports.leasing_worklist(p.leasing_action_queue, property_ids),
-        "expiring_leases": reports.expiration_worklist(p.expiration_exposure, property_ids),
-        "unpaid_charges": reports.delinquency_worklist(p.delinquency_aging, property_ids),
+        "expiring_leases": reports.expiring_lease_worklist(p.expiration_exposure, property_ids),
+        "unpaid_charges": reports.unpaid_charge_worklist(p.delinquency_aging, property_ids),
     }
 
 

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
-from ..operators import quality, reports
+from ..operators import clean, conform, quality, reports
 from ..sources import reader
+from ..sources.schemas import KEY_COLUMNS
 from .portfolio import Portfolio
 
 
@@ -54,6 +55,16 @@ def clean_vendors(spark, path, as_of=None):
     return _p(spark, path, as_of).clean_vendors
 
 
+def clean_rent_benchmarks(spark, path):
+    """Valid public fair-market rents by market, bedrooms and fiscal year."""
+    return clean.clean_rent_benchmarks(reader.read_sources(spark, path, ("rent_benchmarks",))["rent_benchmarks"])
+
+
+def dim_rent_benchmarks(spark, path):
+    """Rent benchmarks, one row per market, fiscal year and bedrooms."""
+    return conform.dim_rent_benchmarks(clean_rent_benchmarks(spark, path))
+
+
 def clean_leases(spark, path, as_of=None):
     """Valid lease terms without those overlapping an earlier term of the same unit."""
     return _p(spark, path, as_of).clean_leases
@@ -361,68 +372,70 @@ def check_event_resolution(spark, path, as_of=None):
     return quality.check_event_resolution(p.conform_status_events, p.work_order_performance, p.t)
 
 
-def compare_rebuilds(spark, path, as_of=None, partitions: int = 3):
-    """maintenance_monthly built twice, the second time from raw tables repartitioned to
-    ``partitions`` partitions, and every difference between the two results."""
+def compare_rebuilds(spark, path, as_of=None):
+    """maintenance_monthly built twice, the second time from raw tables dealt out anew by their
+    ids, and every difference between the two results."""
     raw = reader.read_sources(spark, path)
     a = Portfolio(spark, raw, as_of).maintenance_monthly
-    reshuffled = {name: df.repartition(partitions) for name, df in raw.items()}
+    reshuffled = {name: df.repartition(KEY_COLUMNS[name]) for name, df in raw.items()}
     b = Portfolio(spark, reshuffled, as_of).maintenance_monthly
     return quality.diff_tables(spark, a, b, ["property_id", "month_start_date"])
 
 
 # Report queries -------------------------------------------------------------------------
-_AS_OF = AsOf().as_of
+def _day(date: dt.date | None, as_of) -> dt.date:
+    """The date asked for, or else the reporting date."""
+    return date or AsOf.of(as_of).as_of
 
 
-def active_properties(spark, path, date: dt.date = _AS_OF):
+def active_properties(spark, path, date: dt.date | None = None, as_of=None):
     """Properties active on the date, by name."""
-    return reports.active_properties(_p(spark, path).clean_properties, date)
+    return reports.active_properties(_p(spark, path, as_of).clean_properties, _day(date, as_of))
 
 
-def scope_latest_month(spark, path, property_ids: Sequence[str] = (), date: dt.date = _AS_OF, as_of=None):
+def scope_latest_month(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
     """NOI rows of the latest month on or before the date for the chosen properties."""
-    return reports.scope_latest_month(_p(spark, path, as_of).property_pnl_monthly, property_ids, date)
+    return reports.scope_latest_month(_p(spark, path, as_of).property_pnl_monthly, property_ids, _day(date, as_of))
 
 
-def financial_kpis(spark, path, property_ids: Sequence[str] = (), date: dt.date = _AS_OF, as_of=None):
+def financial_kpis(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
     """Headline revenue, expense, NOI, variance and margin of the latest month."""
-    return reports.financial_kpis(_p(spark, path, as_of).property_pnl_monthly, property_ids, date)
+    return reports.financial_kpis(_p(spark, path, as_of).property_pnl_monthly, property_ids, _day(date, as_of))
 
 
-def top_review_items(spark, path, date: dt.date = _AS_OF, k: int = 10, property_ids: Sequence[str] = (), as_of=None):
+def top_review_items(spark, path, date: dt.date | None = None, k: int = 10, property_ids: Sequence[str] = (), as_of=None):
     """The k best-ranked items of the financial review queue."""
-    return reports.top_review_items(_p(spark, path, as_of).financial_review_queue, date, k, property_ids)
+    return reports.top_review_items(_p(spark, path, as_of).financial_review_queue, _day(date, as_of), k, property_ids)
 
 
-def noi_trend(spark, path, date: dt.date = _AS_OF, property_ids: Sequence[str] = (), as_of=None):
+def noi_trend(spark, path, date: dt.date | None = None, property_ids: Sequence[str] = (), as_of=None):
     """Portfolio monthly NOI, budget NOI, revenue and expense."""
-    return reports.noi_trend(_p(spark, path, as_of).property_pnl_monthly, date, property_ids)
+    return reports.noi_trend(_p(spark, path, as_of).property_pnl_monthly, _day(date, as_of), property_ids)
 
 
-def variance_ranking(spark, path, date: dt.date = _AS_OF, property_ids: Sequence[str] = (), as_of=None):
+def variance_ranking(spark, path, date: dt.date | None = None, property_ids: Sequence[str] = (), as_of=None):
     """Latest budget variances per property, worst NOI shortfall first."""
-    return reports.variance_ranking(_p(spark, path, as_of).property_pnl_monthly, date, property_ids)
+    return reports.variance_ranking(_p(spark, path, as_of).property_pnl_monthly, _day(date, as_of), property_ids)
 
 
-def peer_gap_ranking(spark, path, date: dt.date = _AS_OF, property_ids: Sequence[str] = (), as_of=None):
+def peer_gap_ranking(spark, path, date: dt.date | None = None, property_ids: Sequence[str] = (), as_of=None):
     """Latest NOI-per-unit gaps to peers, largest shortfall first."""
-    return reports.peer_gap_ranking(_p(spark, path, as_of).peer_performance, date, property_ids)
+    return reports.peer_gap_ranking(_p(spark, path, as_of).peer_performance, _day(date, as_of), property_ids)
 
 
-def expense_rollup(spark, path, date: dt.date = _AS_OF, property_ids: Sequence[str] = (), as_of=None):
+def expense_rollup(spark, path, date: dt.date | None = None, property_ids: Sequence[str] = (), as_of=None):
     """Latest month's expense per account, largest yearly rise first."""
-    return reports.expense_rollup(_p(spark, path, as_of).expense_drivers, date, property_ids)
+    return reports.expense_rollup(_p(spark, path, as_of).expense_drivers, _day(date, as_of), property_ids)
 
 
-def collections_ranking(spark, path, date: dt.date = _AS_OF, property_ids: Sequence[str] = (), as_of=None):
+def collections_ranking(spark, path, date: dt.date | None = None, property_ids: Sequence[str] = (), as_of=None):
     """Latest collection rates per property, weakest first."""
-    return reports.collections_ranking(_p(spark, path, as_of).collections_monthly, date, property_ids)
+    return reports.collections_ranking(_p(spark, path, as_of).collections_monthly, _day(date, as_of), property_ids)
 
 
-def top_ledger_entries(spark, path, date: dt.date = _AS_OF, k: int = 250, property_ids: Sequence[str] = (), as_of=None):
+def top_ledger_entries(spark, path, date: dt.date | None = None, k: int = 250, property_ids: Sequence[str] = (), as_of=None):
     """The k largest revenue and expense lines of the latest month."""
-    return reports.top_ledger_entries(_p(spark, path, as_of).ledger_drillthrough, date, k, property_ids)
+    return reports.top_ledger_entries(_p(spark, path, as_of).ledger_drillthrough, _day(date, as_of), k, property_ids)
 
 
 def leasing_kpis(spark, path, as_of=None, property_ids: Sequence[str] = ()):
@@ -464,6 +477,16 @@ def leasing_worklist(spark, path, as_of=None, property_ids: Sequence[str] = ()):
     return reports.leasing_worklist(_p(spark, path, as_of).leasing_action_queue, property_ids)
 
 
+def expiring_lease_worklist(spark, path, as_of=None, property_ids: Sequence[str] = ()):
+    """Leases that expire within twelve months in working order."""
+    return reports.expiring_lease_worklist(_p(spark, path, as_of).expiration_exposure, property_ids)
+
+
+def unpaid_charge_worklist(spark, path, as_of=None, property_ids: Sequence[str] = ()):
+    """Unpaid rent charges in the order in which to collect them."""
+    return reports.unpaid_charge_worklist(_p(spark, path, as_of).delinquency_aging, property_ids)
+
+
 def operations_kpis(spark, path, as_of=None, property_ids: Sequence[str] = ()):
     """Headline maintenance figures of the latest month."""
     p = _p(spark, path, as_of)
@@ -512,11 +535,11 @@ def vendor_outlier_worklist(spark, path, as_of=None):
 
 
 # Dashboards, release gate and warehouse build -------------------------------------------
-def financial_dashboard(spark, path, property_ids: Sequence[str] = (), date: dt.date = _AS_OF, as_of=None):
+def financial_dashboard(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
     """Financial dashboard panels for a property scope and date, as (panel, row_json)."""
     from .dashboards import financial_panels, serve
 
-    return serve(financial_panels(_p(spark, path, as_of), property_ids, date))
+    return serve(financial_panels(_p(spark, path, as_of), property_ids, _day(date, as_of)))
 
 
 def leasing_dashboard(spark, path, property_ids: Sequence[str] = (), as_of=None):
@@ -534,10 +557,19 @@ def operations_dashboard(spark, path, property_ids: Sequence[str] = (), as_of=No
 
 
 def run_release_checks(spark, path, as_of=None):
-    """One row per release check: violating rows, severity and status."""
-    from .release import run_release_checks as summary
+    """One row per release check and, on every row, whether the reports may go out."""
+    from .release import release_checks, summarise
+
+    return summarise(release_checks(_p(spark, path, as_of), reader.validate_source_schemas(spark, path)))
+
+
+def guarded_release(spark, path, published_root: str | None = None, as_of=None, block: bool = False):
+    """Build all tables aside, check them, and replace those in ``published_root`` (by default a new folder
+    below the shared checkpoint folder) only if no blocking check finds a violation."""
+    from ..sources.sink import fresh_folder
+    from .warehouse import guarded_release as release
 
-    return summary(_p(spark, path, as_of))
+    return release(spark, path, published_root or fresh_folder(spark, "rentroll-published"), as_of, block)
 
 
 def build_portfolio_warehouse(spark, path, out_root: str | None = None, as_of=None):

@@ -2,17 +2,15 @@
 
 ``Portfolio`` reads the raw tables once (typed and schema-checked) and exposes every cleaned,
 conformed and report DataFrame as a lazily built attribute: a logical plan that Catalyst
-optimises when a caller writes or collects it. Only ``reuse="checkpoint"`` runs a job while
-building (to write a shared intermediate once).
+optimises when a caller writes or collects it. Nothing is cached, so every job reads the
+delivery as it is; the warehouse build publishes intermediates and reads them back.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
@@ -20,26 +18,6 @@ from ..operators import clean, conform, financial, leasing, maintenance, reconci
 from ..sources.reader import LazySources, read_sources
 
 
-# Intermediates that most reports read more than once (for example conformed charges feed the
-# allocations, receivables, collections and ageing) are declared with ``shared``. With
-# ``reuse`` (the default) they are persisted so one job computes each of them once; persisted
-# blocks lost with an executor are recomputed from their lineage. ``reuse="checkpoint"``
-# instead writes them once below spark.checkpoint.dir and cuts their lineage.
-def shared(build):
-    """A lazily built DataFrame attribute that is materialised once when reused."""
-
-    @functools.wraps(build)
-    def attribute(self: "Portfolio") -> DataFrame:
-        df = build(self)
-        if self.reuse == "checkpoint":
-            return df.checkpoint(eager=True)
-        if self.reuse:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
-
-    return cached_property(attribute)
-
-
 class Portfolio:
     def __init__(
         self,
@@ -47,19 +25,11 @@ class Portfolio:
         raw: Mapping[str, DataFrame],
         as_of: AsOf | str | None = None,
         excluded_journals=None,
-        reuse: bool | str = True,
     ):
         self.spark = spark
         self.raw = raw
         self.t = AsOf.of(as_of)
         self.excluded_journals = excluded_journals
-        self.reuse = reuse
-
-    def release(self) -> None:
-        """Unpersist the shared intermediates this portfolio has materialised."""
-        for value in list(self.__dict__.values()):
-            if isinstance(value, DataFrame) and value.is_cached:
-                value.unpersist()
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, as_of=None, lazy: bool = True, **kw) -> "Portfolio":
@@ -85,15 +55,15 @@ class Portfolio:
     def clean_vendors(self) -> DataFrame:
         return clean.clean_vendors(self.raw["service_vendors"])
 
-    @shared
+    @cached_property
     def clean_leases(self) -> DataFrame:
         return clean.clean_leases(self.raw["leases"])
 
-    @shared
+    @cached_property
     def clean_charges(self) -> DataFrame:
         return clean.clean_charges(self.raw["charges"])
 
-    @shared
+    @cached_property
     def clean_payments(self) -> DataFrame:
         return clean.clean_payments(self.raw["payments"])
 
@@ -122,16 +92,11 @@ class Portfolio:
         )
 
     # Conformed -----------------------------------------------------------------------
-    @shared
+    @cached_property
     def conform_charges(self) -> DataFrame:
-        charges = conform.conform_charges(self.clean_charges, self.clean_leases)
-        if self.reuse:
-            # Allocations, receivables, collections and ageing all meet the charges on
-            # charge_id: partition the persisted charges on it once so those joins reuse it.
-            charges = charges.repartition("charge_id")
-        return charges
-
-    @shared
+        return conform.conform_charges(self.clean_charges, self.clean_leases)
+
+    @cached_property
     def conform_allocations(self) -> DataFrame:
         return conform.conform_allocations(
             self.clean_allocations, self.clean_payments, self.conform_charges
@@ -141,7 +106,7 @@ class Portfolio:
     def conform_work_orders(self) -> DataFrame:
         return conform.conform_work_orders(self.clean_work_orders)
 
-    @shared
+    @cached_property
     def conform_status_events(self) -> DataFrame:
         return conform.conform_status_events(self.clean_status_events, self.conform_work_orders)
 
@@ -153,10 +118,6 @@ class Portfolio:
     def dim_sla_policy(self) -> DataFrame:
         return conform.dim_sla_policy(self.spark, self.t)
 
-    @cached_property
-    def dim_calendar(self) -> DataFrame:
-        return conform.dim_calendar(self.spark, self.t)
-
     # Reconciliations -----------------------------------------------------------------
     @cached_property
     def reconcile_journals(self) -> DataFrame:
@@ -173,7 +134,7 @@ class Portfolio:
         return reconcile.reconcile_payments(self.clean_payments, self.conform_allocations, self.t)
 
     # Financial -----------------------------------------------------------------------
-    @shared
+    @cached_property
     def property_pnl_monthly(self) -> DataFrame:
         return financial.property_pnl_monthly(
             self.clean_gl_entries, self.clean_budgets, self.clean_properties, self.t
@@ -245,7 +206,7 @@ class Portfolio:
     def vacancy_episodes(self) -> DataFrame:
         return leasing.vacancy_episodes(self.clean_leases, self.clean_properties, self.t)
 
-    @shared
+    @cached_property
     def expiration_exposure(self) -> DataFrame:
         return leasing.expiration_exposure(
             self.clean_leases, self.dim_units, self.clean_properties, self.clean_tenants, self.t
@@ -283,7 +244,7 @@ class Portfolio:
         return leasing.leasing_controls(self.reconcile_receivables, self.clean_leases, self.t)
 
     # Maintenance ---------------------------------------------------------------------
-    @shared
+    @cached_property
     def work_order_performance(self) -> DataFrame:
         return maintenance.work_order_performance(
             self.conform_work_orders,
@@ -295,7 +256,7 @@ class Portfolio:
             self.t,
         )
 
-    @shared
+    @cached_property
     def maintenance_monthly(self) -> DataFrame:
         return maintenance.maintenance_monthly(
             self.work_order_performance, self.dim_units, self.clean_properties, self.t

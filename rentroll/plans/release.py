@@ -1,44 +1,46 @@
-"""Release gate: schema tests on the raw delivery and cross-report assertions on the
-built reports, summarised as one row per check.
+"""Release checks: tests of the raw delivery and assertions over the built reports, and
+whether the reports may go out.
 
-Checks marked ``warn`` report known, documented differences between reports (for example
-ageing ignores posting time while receivables use it) and do not block a release; every
-other check blocks it on any violating row.
+A check blocks the release on any violation, except where reports or raw rows are known to
+differ: raw orphans (dropped by cleaning), leases that share a boundary day, and reports that
+treat posting times or small cohorts differently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import quality
 from .portfolio import Portfolio
 
-WARN_ONLY = {
-    "check_unique",  # repeated raw charge rows are expected and collapsed by cleaning
-    "check_relationship",  # raw orphans are expected and removed by cleaning
-    "check_not_null",  # raw NULLs are expected and removed by cleaning
-    "check_delinquency_ties",
+NOT_BLOCKING = {
+    "check_relationship",
+    "check_exclusive_ranges",
     "check_review_queue",
+    "check_delinquency_ties",
     "check_backlog_ties",
-    "audit_raw_ledgers",
 }
 
 
 class ReleaseBlocked(RuntimeError):
-    """A blocking release check found violating rows."""
+    """A blocking release check found violations."""
 
 
-def release_checks(p: Portfolio) -> dict[str, DataFrame]:
-    """Every check over one portfolio, by name."""
+def release_checks(p: Portfolio, schema_problems: DataFrame) -> dict[str, DataFrame]:
+    """The violations of every check over one portfolio, by name."""
     raw = p.raw
+    failed = F.col("check_status") == "fail"
     return {
+        "validate_source_schemas": schema_problems,
+        "financial_controls": p.financial_controls.where(failed),
+        "leasing_controls": p.leasing_controls.where(failed),
         "check_not_null": quality.check_not_null(raw),
-        "check_unique": quality.check_unique(raw),
+        # Charges repeat in a delivery and cleaning collapses them.
+        "check_unique": quality.check_unique(raw).where("table_name <> 'charges'"),
         "check_accepted_values": quality.check_accepted_values(raw),
         "check_relationship": quality.check_relationship(raw),
         "check_at_least_one": quality.check_at_least_one(raw),
-        "audit_raw_ledgers": quality.audit_raw_ledgers(raw).filter(F.col("violation_count") > 0),
         "check_range": quality.check_range(p.collections_monthly, p.daily_occupancy),
         "check_expression": quality.check_expression(
             p.daily_occupancy, p.maintenance_monthly, p.conform_work_orders
@@ -50,6 +52,10 @@ def release_checks(p: Portfolio) -> dict[str, DataFrame]:
         "check_review_queue": quality.check_review_queue(p.property_pnl_monthly, p.financial_review_queue),
         "check_contribution": quality.check_contribution(p.portfolio_contribution),
         "check_delinquency_ties": quality.check_delinquency_ties(p.delinquency_aging, p.reconcile_receivables),
+        "check_expiration_cluster": quality.check_expiration_cluster(
+            p.expiration_exposure, quality.EXPIRATION_CLUSTER_PROPERTY, quality.EXPIRATION_CLUSTER_BY,
+            quality.EXPIRATION_CLUSTER_SIZE,
+        ),
         "check_backlog_ties": quality.check_backlog_ties(p.backlog_monthly, p.operations_action_queue, p.t),
         "check_event_resolution": quality.check_event_resolution(
             p.conform_status_events, p.work_order_performance, p.t
@@ -58,34 +64,16 @@ def release_checks(p: Portfolio) -> dict[str, DataFrame]:
 
 
 def summarise(checks: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: violating rows, severity and pass/warn/fail status."""
-    parts = []
-    for name, df in checks.items():
-        severity = "warn" if name in WARN_ONLY else "error"
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("violation_rows")).select(
-                F.lit(name).alias("check_name"),
-                "violation_rows",
-                F.lit(severity).alias("severity"),
-                F.when(F.col("violation_rows") == 0, "pass")
-                .when(F.lit(severity) == "warn", "warn")
-                .otherwise("fail")
-                .alias("check_status"),
-            )
+    """One row per check with its violations; ``is_released`` is the same on all rows: true if no
+    blocking check has a violation."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("violation_count")).select(
+            F.lit(name).alias("check_name"), "violation_count", F.lit(name not in NOT_BLOCKING).alias("is_blocking")
         )
+        for name, df in checks.items()
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
-
-
-def enforce(summary: DataFrame) -> None:
-    """Raise ReleaseBlocked when any blocking check failed (collects one row per check)."""
-    failed = [r.check_name for r in summary.filter(F.col("check_status") == "fail").collect()]
-    if failed:
-        raise ReleaseBlocked("release blocked by: " + ", ".join(sorted(failed)))
-
-
-def run_release_checks(p: Portfolio) -> DataFrame:
-    """Summary of every release check over one portfolio."""
-    return summarise(release_checks(p))
+    stops = F.col("is_blocking") & (F.col("violation_count") > 0)
+    return out.withColumn("is_released", ~F.max(stops).over(Window.partitionBy()))

@@ -12,10 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..sources.reader import read_sources
-from ..sources.sink import publish
+from ..sources.reader import read_sources, validate_source_schemas
+from ..sources.sink import fresh_folder, publish
 from .portfolio import Portfolio
-from .release import enforce, release_checks, summarise
+from .release import ReleaseBlocked, release_checks, summarise
 
 CLEAN = [
     "clean_properties", "clean_units", "clean_tenants", "clean_vendors", "clean_leases",
@@ -57,23 +57,10 @@ BUILD_SCHEMA = T.StructType(
 )
 
 
-def build_portfolio_warehouse(
-    spark: SparkSession,
-    source_path: str,
-    out_root: str,
-    as_of=None,
-    run_checks: bool = True,
-    block_on_failure: bool = False,
-) -> DataFrame:
-    """Build and publish every table under ``out_root/<layer>/<table>`` (full refresh).
-
-    Returns one row per published table with its layer and row count. With ``run_checks``
-    the release checks run over the published tables and their summary is published as
-    ``out_root/release/release_checks``; ``block_on_failure`` raises on a blocking failure.
-    """
-    raw = read_sources(spark, source_path)
-    # Layers are published and read back, so nothing needs to be persisted in memory.
-    p = Portfolio(spark, raw, as_of, reuse=False)
+def build_tables(spark: SparkSession, source_path: str, out_root: str, as_of=None) -> tuple[Portfolio, list[tuple]]:
+    """Publish every table under ``out_root/<layer>/<table>`` and return a portfolio over the published tables
+    with (name, layer, row count) of each."""
+    p = Portfolio(spark, read_sources(spark, source_path), as_of)
     built = []
     for layer, names in LAYERS:
         for name in names:
@@ -83,10 +70,38 @@ def build_portfolio_warehouse(
             # Later tables read the published rows, not the lineage that produced them.
             setattr(p, name, table)
             built.append((name, layer, table.count()))
-    if run_checks:
-        summary = publish(
-            spark, summarise(release_checks(p)), os.path.join(out_root, "release", "release_checks")
-        )
-        if block_on_failure:
-            enforce(summary)
+    return p, built
+
+
+def build_portfolio_warehouse(spark: SparkSession, source_path: str, out_root: str, as_of=None) -> DataFrame:
+    """Build and publish every table (full refresh), then check them.
+
+    Returns one row per published table with its layer and row count. The summary of the release checks
+    over the published tables is published as ``out_root/release/release_checks``.
+    """
+    p, built = build_tables(spark, source_path, out_root, as_of)
+    checks = summarise(release_checks(p, validate_source_schemas(spark, source_path)))
+    publish(spark, checks, os.path.join(out_root, "release", "release_checks"))
     return spark.createDataFrame(built, BUILD_SCHEMA)
+
+
+def guarded_release(
+    spark: SparkSession, source_path: str, published_root: str, as_of=None, block: bool = False
+) -> DataFrame:
+    """Build all tables beside the published ones and replace those only if the checks allow it.
+
+    Returns one row per check (see ``release.summarise``). A blocked release leaves every published
+    table as it is and, with ``block``, ends with ReleaseBlocked. A raw table without a declared column
+    stops the job before anything is published.
+    """
+    candidate = fresh_folder(spark, "rentroll-candidate")
+    p, built = build_tables(spark, source_path, candidate, as_of)
+    checks = summarise(release_checks(p, validate_source_schemas(spark, source_path)))
+    summary = publish(spark, checks, os.path.join(candidate, "release", "release_checks"))
+    if summary.where("not is_released").isEmpty():
+        for name, layer, _ in built:
+            publish(spark, getattr(p, name), os.path.join(published_root, layer, name), PARTITION_BY.get(name, ()))
+    elif block:
+        stops = summary.where("is_blocking and violation_count > 0").orderBy("check_name").collect()
+        raise ReleaseBlocked("release blocked by: " + ", ".join(r.check_name for r in stops))
+    return summary

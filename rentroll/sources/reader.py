@@ -6,7 +6,6 @@ stops the job; a column stored with another type is cast to the declared type.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +20,14 @@ class SourceSchemaError(ValueError):
     """A raw table lacks a declared column."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a raw table below a delivery root (a .parquet file or a folder)."""
-    parquet = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(parquet):
-        return parquet
-    return os.path.join(root, name)
-
-
 def _open(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path(root, name))
-    except AnalysisException:
-        return None
+    """A raw table stored as ``<name>.parquet`` or as a folder ``<name>``, on any file system."""
+    for path in (f"{root}/{name}.parquet", f"{root}/{name}"):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            continue
+    return None
 
 
 def _problems(name: str, df: DataFrame | None) -> list[tuple]:
@@ -104,7 +98,7 @@ class LazySources(Mapping):
         self._open: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
+        if name not in SCHEMAS:
             raise KeyError(name)
         if name not in self._open:
             self._open[name] = read_sources(self._spark, self._root, (name,))[name]

@@ -87,6 +87,19 @@ SCHEMAS: dict[str, T.StructType] = {
     for name, cols in _COLUMNS.items()
 }
 
+# Published apart from the operating tables of a delivery.
+SCHEMAS["rent_benchmarks"] = T.StructType(
+    [
+        T.StructField(c, t, True)
+        for c, t in [
+            ("market_id", T.StringType()), ("county_name", T.StringType()), ("state_code", T.StringType()),
+            ("bedrooms", T.IntegerType()), ("fiscal_year", T.IntegerType()),
+            ("fmr_amount", T.DecimalType(18, 2)), ("benchmark_label", T.StringType()),
+            ("source_url", T.StringType()), *PROVENANCE,
+        ]
+    ]
+)
+
 # Columns a delivery must fill on every row (ids, keys, business dates, amounts, codes and
 # provenance), per table.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,17 +37,8 @@ def publish(
     later jobs start from the published rows instead of recomputing the lineage.
     """
     if partition_by:
-        # Range-partitioning on the layout columns gives each task a contiguous run of
-        # periods: few files per folder, and a large period is still split across tasks.
-        ranged = df.repartitionByRange(*[F.col(c) for c in partition_by])
-        ranged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        # Rebalancing gathers a period in few files and splits one that holds most of the rows.
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Publish several tables as ``root/<name>`` (full refresh each) and return the published
-    tables by name, in the order given, so a caller can publish one layer and build the next
-    from its published rows."""
-    return {name: publish(spark, df, os.path.join(root, name)) for name, df in tables.items()}

@@ -116,11 +116,11 @@ def test_rent_benchmark_cleaning_keeps_valid_rows(spark):
     from rentroll.operators.conform import dim_rent_benchmarks
 
     df = spark.createDataFrame(
-        [(" m1 ", "ca", " Alameda ", 2, 2026, Decimal("2100.00"), "u", "s", "r", None, True),
-         ("m1", "CA", "Alameda", -1, 2026, Decimal("1.00"), None, "s", "r", None, True),
-         (None, "CA", "X", 1, 2026, Decimal("1.00"), None, "s", "r", None, True)],
+        [(" m1 ", "ca", " Alameda ", 2, 2026, Decimal("2100.00"), "two rooms", "u", "s", "r", None, True),
+         ("m1", "CA", "Alameda", -1, 2026, Decimal("1.00"), None, None, "s", "r", None, True),
+         (None, "CA", "X", 1, 2026, Decimal("1.00"), None, None, "s", "r", None, True)],
         "market_id string, state_code string, county_name string, bedrooms int, fiscal_year int, "
-        "fmr_amount decimal(18,2), source_url string, source_system string, source_record_id string, "
+        "fmr_amount decimal(18,2), benchmark_label string, source_url string, source_system string, source_record_id string, "
         "source_loaded_at timestamp_ntz, is_synthetic boolean",
     )
     out = dim_rent_benchmarks(clean_rent_benchmarks(df)).collect()

@@ -10,6 +10,7 @@ from conftest import data_dir
 from rentroll.plans import dashboards, jobs, release
 from rentroll.plans.portfolio import Portfolio
 from rentroll.plans.warehouse import LAYERS, build_portfolio_warehouse
+from rentroll.sources import sink
 
 
 def test_warehouse_publishes_every_table_with_the_jobs_row_counts(spark):
@@ -20,22 +21,56 @@ def test_warehouse_publishes_every_table_with_the_jobs_row_counts(spark):
     for name, (layer, count) in built.items():
         assert count == getattr(jobs, name)(spark, folder).count(), name
         assert spark.read.parquet(os.path.join(out, layer, name)).count() == count
-    checks = spark.read.parquet(os.path.join(out, "release", "release_checks"))
-    assert checks.count() == len(release.release_checks(Portfolio.from_path(spark, folder)))
+    assert spark.read.parquet(os.path.join(out, "release", "release_checks")).count() == 18
     # A rerun into the same folder replaces every table with identical rows.
     again = {r.table_name: r.row_count for r in build_portfolio_warehouse(spark, folder, out).collect()}
     assert again == {k: v[1] for k, v in built.items()}
 
 
-def test_release_summary_counts_each_checks_rows(spark):
-    p = Portfolio.from_path(spark, data_dir("sf0.001"))
-    checks = release.release_checks(p)
-    summary = {r.check_name: r for r in release.summarise(checks).collect()}
-    for name, df in checks.items():
-        n = df.count()
-        assert summary[name].violation_rows == n
-        expected = "pass" if n == 0 else ("warn" if name in release.WARN_ONLY else "fail")
-        assert summary[name].check_status == expected
+def test_release_follows_the_blocking_checks(spark):
+    rows = lambda n: spark.range(n)
+    released = release.summarise({"check_not_null": rows(0), "check_relationship": rows(3)}).collect()
+    assert {(r.check_name, r.violation_count, r.is_blocking, r.is_released) for r in released} == {
+        ("check_not_null", 0, True, True), ("check_relationship", 3, False, True),
+    }
+    blocked = release.summarise({"check_not_null": rows(1), "check_relationship": rows(0)}).collect()
+    assert not any(r.is_released for r in blocked)
+
+
+def test_a_report_shows_a_refreshed_delivery(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    payments = spark.read.parquet(os.path.join(data_dir("sf0.001"), "payments.parquet"))
+    few = payments.where("amount > 0").orderBy("payment_id").limit(5)
+    payments.write.parquet(os.path.join(out, "payments"))
+    before = jobs.clean_payments(spark, out).count()
+    few.write.mode("overwrite").parquet(os.path.join(out, "payments"))
+    assert before > 5 == jobs.clean_payments(spark, out).count()
+
+
+def test_a_dominant_month_is_published_in_several_files(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    df = spark.range(400_000).selectExpr("if(id % 10 = 0, 2, 1) as month", "uuid() as x")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        sink.publish(spark, df, out, ["month"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len([f for f in os.listdir(os.path.join(out, "month=1")) if f.endswith(".parquet")]) > 2
+
+
+def test_benchmark_keys_occur_once(spark):
+    benchmarks = jobs.dim_rent_benchmarks(spark, data_dir("odd"))
+    assert benchmarks.count() == benchmarks.select("benchmark_key").distinct().count() > 0
+
+
+def test_worklists_are_in_working_order(spark):
+    folder = data_dir("sf0.001")
+    leases = jobs.expiring_lease_worklist(spark, folder).orderBy("worklist_position").collect()
+    keys = [(r.successor_lease_id is not None, r.days_to_expiration, r.contractual_monthly_rent, r.lease_id) for r in leases]
+    assert keys == sorted(keys) and [r.worklist_position for r in leases] == list(range(1, len(leases) + 1))
+    debts = jobs.unpaid_charge_worklist(spark, folder).orderBy("worklist_position").collect()
+    keys = [(-r.days_past_due, -r.outstanding_balance, r.charge_id) for r in debts]
+    assert debts and keys == sorted(keys)
 
 
 def test_dashboard_panels_carry_the_report_rows(spark):
