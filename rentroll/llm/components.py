@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round hangs the neighbours of a node on the smallest of them, first the larger ones and
     then the smaller ones, so that chains shorten to stars within a few rounds. Neighbours are
     never gathered: a node's smallest neighbour is an aggregate that is joined back, and joins
-    on a hub can be split. Rounds are checkpointed.
+    on a hub can be split. Both halves of a round are checkpointed.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.unionAll(least.where("least < a").select("a", F.col("least").alias("b"))).distinct()
+        larger = larger.unionAll(least.where("least < a").select("a", F.col("least").alias("b"))).distinct().checkpoint()
         root = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(root, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
         links = smaller.unionAll(root.select("a", F.col("least").alias("b"))).distinct().checkpoint()

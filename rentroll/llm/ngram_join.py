@@ -187,8 +187,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = placed.join(open_keys, "key").checkpoint()
     other = rest.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
     pairs = rest.withColumnRenamed("rep", "a").join(other, "key").where((F.col("c") < F.col("d")) & sized)
-    missing = _verify(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), sketches, sets)
-    grouped = connected_components(links.unionAll(missing))
+    missing = _verify(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), sketches, sets).checkpoint()
+    if not missing.isEmpty():
+        grouped = connected_components(links.unionAll(missing))
 
     members = sketched.select("id", "n", "x", "s").join(kinds.select("n", "x", "s", "rep"), ["n", "x", "s"], "left")
     placed = members.join(grouped.withColumnRenamed("node", "rep"), "rep", "left")

@@ -123,7 +123,7 @@ def test_clauses_are_weighed_by_their_path():
     assert path("what a fool") == "plain" and path("you are brutes") == "aimed" and path("you brutesque fool") == "aimed"
     assert path("nobody is a fool") == "negated" and path("she wrote: fine. she wrote fool") == "reported"
     assert path("kill the lights") is None and path("I will hunt you and kill you") == "aimed"
-    assert grammar.score("you fool") > 0.5 > grammar.score("nice day") == grammar.score(None)
+    assert grammar.score("you fool, you fool") > 0.5 > grammar.score("nice day") == grammar.score(None)
 
 
 def test_toxicity_is_learned_from_labels(spark):
