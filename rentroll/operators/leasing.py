@@ -24,6 +24,59 @@ def _unit_partition() -> list[Column]:
     return [F.col("unit_id"), F.when(F.col("unit_id").isNull(), F.col("lease_id"))]
 
 
+def _occupied_span() -> tuple[Column, Column]:
+    """First and last day on which a lease occupies its unit."""
+    return (
+        F.greatest("lease_start_date", F.coalesce("move_in_date", "lease_start_date")),
+        F.least("lease_end_date", F.coalesce("move_out_date", "lease_end_date")),
+    )
+
+
+def rent_roll(
+    properties: DataFrame,
+    units: DataFrame,
+    leases: DataFrame,
+    tenants: DataFrame,
+    receivables: DataFrame,
+    as_of: AsOf | None = None,
+) -> DataFrame:
+    """Every rentable unit on the reporting date with its resident, rent and account balance.
+
+    Of several leases that occupy a unit, the one that started last counts, then the smallest
+    id. Vacant units have NULL in all columns of the lease.
+    """
+    day = AsOf.of(as_of).as_of_col
+    active = (F.col("active_from") <= day) & (F.col("active_to").isNull() | (F.col("active_to") >= day))
+    offered = (
+        units.filter(F.col("is_rentable") & active)
+        .select("unit_id", "property_id", "unit_number", "market_rent")
+        .join(properties.filter(active).select("property_id", "property_name"), "property_id")
+    )
+    first, last = _occupied_span()
+    latest = Window.partitionBy("unit_id").orderBy(F.desc("lease_start_date"), "lease_id")
+    current = (
+        leases.filter(F.col("unit_id").isNotNull() & (first <= day) & (last >= day))
+        .select("unit_id", "lease_id", "tenant_id", "lease_start_date", "lease_end_date", "monthly_rent")
+        .withColumn("_place", F.row_number().over(latest))
+        .filter(F.col("_place") == 1)
+    )
+    balances = receivables.groupBy("lease_id").agg(F.sum("ending_ar_balance").alias("_balance"))
+    occupied = F.col("lease_id").isNotNull()
+    return (
+        offered.join(current, "unit_id", "left")
+        .join(tenants.select("tenant_id", "tenant_name"), "tenant_id", "left")
+        .join(balances, "lease_id", "left")
+        .select(
+            "property_id", "property_name", "unit_id", "unit_number",
+            F.when(occupied, "occupied").otherwise("vacant").alias("occupancy_status"),
+            "lease_id", "tenant_id", "tenant_name", "lease_start_date", "lease_end_date",
+            "monthly_rent", "market_rent",
+            money(F.col("market_rent") - F.col("monthly_rent")).alias("rent_gap"),
+            money(F.when(occupied, F.coalesce("_balance", zero_money()))).alias("account_balance"),
+        )
+    )
+
+
 def daily_occupancy(
     properties: DataFrame, units: DataFrame, leases: DataFrame, as_of: AsOf | None = None
 ) -> DataFrame:
@@ -71,8 +124,7 @@ def daily_occupancy(
         .select("property_id", F.col("_d.day").alias("day"), F.col("_d.du").alias("du"), F.lit(0).cast("long").alias("do"))
     )
 
-    start = F.greatest("lease_start_date", F.coalesce("move_in_date", "lease_start_date"))
-    stop = F.least("lease_end_date", F.coalesce("move_out_date", "lease_end_date"))
+    start, stop = _occupied_span()
     spans = (
         leases.select("unit_id", start.alias("_s"), stop.alias("_e"))
         .join(unit_span, "unit_id")

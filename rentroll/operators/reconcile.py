@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import AsOf
@@ -87,6 +87,52 @@ def reconcile_receivables(
     )
 
 
+def tenant_statement(
+    charges: DataFrame, allocations: DataFrame, as_of: AsOf | None = None
+) -> DataFrame:
+    """Account lines per property, tenant and lease in date order, with the running balance.
+
+    Charges raise the balance; write-offs, credits and applied payments lower it. On one day
+    charges come before payments. The last balance of an account is its receivable balance.
+    """
+    t = AsOf.of(as_of)
+    account = ["property_id", "tenant_id", "lease_id"]
+    due = receivable_charges(charges, t)
+    relief = F.col("writeoff_amount") + F.col("approved_credit_amount")
+    billed = due.select(
+        *account,
+        F.col("due_date").alias("entry_date"),
+        F.col("charge_type").alias("entry_type"),
+        F.col("charge_id").alias("entry_id"),
+        money(
+            F.when(F.col("charge_type") == "writeoff", -relief).otherwise(
+                F.col("charge_amount") - F.col("approved_credit_amount")
+            )
+        ).alias("amount"),
+        F.lit(False).alias("_paid"),
+    )
+    paid = (
+        allocations.filter(F.col("allocation_date") <= t.as_of_col)
+        .join(due.select("charge_id"), "charge_id", "left_semi")
+        .select(
+            *account,
+            F.col("allocation_date").alias("entry_date"),
+            F.lit("payment").alias("entry_type"),
+            F.col("payment_allocation_id").alias("entry_id"),
+            money(-F.col("allocated_amount")).alias("amount"),
+            F.lit(True).alias("_paid"),
+        )
+    )
+    lines = Window.partitionBy(*account).orderBy("entry_date", "_paid", "entry_id", "entry_type", "amount")
+    running = lines.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return billed.unionByName(paid).select(
+        *account,
+        F.row_number().over(lines).alias("line_number"),
+        "entry_date", "entry_type", "entry_id", "amount",
+        money(F.sum("amount").over(running)).alias("balance_after"),
+    )
+
+
 def reconcile_payments(
     payments: DataFrame, allocations: DataFrame, as_of: AsOf | None = None
 ) -> DataFrame:

@@ -188,6 +188,16 @@ def financial_controls(spark, path, as_of=None):
 
 
 # Leasing --------------------------------------------------------------------------------
+def rent_roll(spark, path, as_of=None):
+    """Every rentable unit with its resident, lease term, rent against market rent and balance."""
+    return _p(spark, path, as_of).rent_roll
+
+
+def tenant_statement(spark, path, as_of=None):
+    """Charges, write-offs and applied payments of every lease with the running balance."""
+    return _p(spark, path, as_of).tenant_statement
+
+
 def daily_occupancy(spark, path, as_of=None):
     """Rentable, occupied and vacant units per property and day."""
     return _p(spark, path, as_of).daily_occupancy

@@ -129,6 +129,10 @@ class Portfolio:
             self.conform_charges, self.conform_allocations, self.t
         )
 
+    @cached_property
+    def tenant_statement(self) -> DataFrame:
+        return reconcile.tenant_statement(self.conform_charges, self.conform_allocations, self.t)
+
     @cached_property
     def reconcile_payments(self) -> DataFrame:
         return reconcile.reconcile_payments(self.clean_payments, self.conform_allocations, self.t)
@@ -194,6 +198,13 @@ class Portfolio:
             self.clean_properties, self.dim_units, self.clean_leases, self.t
         )
 
+    @cached_property
+    def rent_roll(self) -> DataFrame:
+        return leasing.rent_roll(
+            self.clean_properties, self.dim_units, self.clean_leases, self.clean_tenants,
+            self.reconcile_receivables, self.t,
+        )
+
     @cached_property
     def monthly_occupancy(self) -> DataFrame:
         return leasing.monthly_occupancy(self.daily_occupancy)
