@@ -138,3 +138,56 @@ def test_cost_decomposition_first_month_and_empty_prior_month(spark):
     assert june.volume_cost_effect is None and june.severity_mix_cost_effect is None
     assert float(june.decomposition_residual) == float(june.total_cost_change) == 15.0
     assert june.primary_cost_driver == "volume"
+
+
+def test_vendors_are_compared_with_order_weighted_peers(spark):
+    closed = ts("2026-06-02 00:00:00")
+
+    def done(vendor, priority, count, hours, cost, met):
+        return [(vendor, vendor, "hvac", priority, closed, hours, Decimal(cost), met)] * count
+
+    perf = spark.createDataFrame(
+        done("A", "low", 30, 10.0, "100.00", True) + done("B", "low", 20, 20.0, "200.00", False)
+        + done("C", "low", 19, 90.0, "900.00", True) + done("A", "high", 20, 5.0, "50.00", True)
+        + [("A", "A", "hvac", "low", None, None, Decimal("999.00"), False)],
+        "vendor_id string, vendor_name string, category string, priority string, valid_closed_at timestamp_ntz, "
+        "resolution_hours double, total_cost decimal(18,2), resolution_sla_met boolean")
+    rows = {(r.vendor_id, r.priority): r for r in maintenance.vendor_scorecard(perf).collect()}
+    a, b, c, alone = rows["A", "low"], rows["B", "low"], rows["C", "low"], rows["A", "high"]
+    # Peers: 30 orders at 100 and 20 at 200 make 140; 10 and 20 hours make 14; 30 of 50 in time make 60 %.
+    assert (a.comparison_status, a.comparable_completed_count, a.eligible_vendor_count) == ("comparable", 30, 2)
+    assert [float(x) for x in (a.peer_average_cost_per_order, a.peer_average_resolution_hours,
+                               a.peer_resolution_sla_compliance_pct)] == [140.0, 14.0, 60.0]
+    assert float(b.cost_per_order_delta) == 60.0 and float(b.sla_compliance_percentage_point_delta) == -60.0
+    assert c.comparison_status == "insufficient_vendor_sample" and c.cost_per_order_delta is None
+    assert alone.comparison_status == "insufficient_peer_vendors" and alone.peer_average_cost_per_order is None
+
+
+def test_backlog_counts_orders_open_at_each_month_end(spark):
+    orders = [
+        _order("A", ts("2026-04-30 00:00:00")),                     # open over April's end, closed in May
+        _order("B", ts("2026-05-31 12:00:00"), priority="normal"),  # half a day old at May's end
+        _order("C", ts("2026-05-01 00:00:00")),                     # without events: never counted
+    ]
+    events = [
+        {"status_event_id": f"E{i}", "work_order_id": order, "status": status, "event_at": ts(at), "event_sequence": n}
+        for i, (order, status, at, n) in enumerate([
+            ("A", "opened", "2026-04-30 00:00:00", 1), ("A", "closed", "2026-05-10 00:00:00", 2),
+            ("B", "opened", "2026-05-31 12:00:00", 1),
+        ])
+    ]
+    wo, ev, _ = _setup(spark, orders, events)
+    monthly = spark.createDataFrame(
+        [("P1", "Elm", "M", "B", d(f"2026-0{m}-01"), d(end)) for m, end in
+         ((3, "2026-03-31"), (4, "2026-04-30"), (5, "2026-05-31"), (6, "2026-06-30"))],
+        "property_id string, property_name string, market_id string, property_class string, "
+        "month_start_date date, month_end_date date")
+    got = maintenance.backlog_monthly(wo, ev, conform.dim_sla_policy(spark, AS_OF), monthly, AS_OF)
+    rows = [
+        (r.backlog_count, r.high_priority_backlog_count, r.breached_backlog_count, r.backlog_month_over_month_change,
+         r.oldest_backlog_age_days and float(r.oldest_backlog_age_days))
+        for r in got.orderBy("month_start_date").collect()
+    ]
+    assert rows == [
+        (0, 0, 0, None, None), (1, 1, 0, 1, 0.999988), (1, 0, 0, 0, 0.499988), (1, 0, 1, 0, 30.499988),
+    ]
