@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,11 +138,9 @@ def dim_sla_policy(spark: SparkSession, as_of: AsOf | None = None) -> DataFrame:
 
 def dim_rent_benchmarks(benchmarks: DataFrame) -> DataFrame:
     """Rent benchmarks, one row per market, fiscal year and bedrooms, keyed by the three
-    joined by '|'. Of rows that repeat a key, the one loaded last stays."""
+    joined by '|'. Of rows that repeat a key, the one loaded last stays, then the smallest record id."""
     keys = ["market_id", "fiscal_year", "bedrooms"]
-    rest = [c for c in benchmarks.columns if c not in keys]
-    latest = benchmarks.groupBy(*keys).agg(
-        F.max(F.struct(F.col("source_loaded_at").alias("_at"), F.col("source_record_id").alias("_id"), *rest)).alias("_row")
-    )
+    latest = Window.partitionBy(*keys).orderBy(F.desc("source_loaded_at"), "source_record_id")
     key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("benchmark_key")
-    return latest.select(key, *keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    rest = [c for c in benchmarks.columns if c not in keys]
+    return benchmarks.withColumn("_place", F.row_number().over(latest)).filter("_place = 1").select(key, *keys, *rest)

@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.components import connected_components
 from ..functions.dates import AsOf, month_start
-from ..functions.numeric import money, pct, round_to, zero_money
+from ..functions.numeric import money, pct, round_to, safe_div, zero_money
 from .conform import allocation_totals
 
 PROPERTY_ATTRS = ["property_id", "property_name", "market_id", "property_class"]
@@ -77,6 +78,68 @@ def rent_roll(
     )
 
 
+def rent_benchmark_comparison(
+    roll: DataFrame, properties: DataFrame, raw_units: DataFrame, benchmarks: DataFrame, fiscal_year: int = 2026
+) -> DataFrame:
+    """Rents of the occupied units of a rent roll beside the public benchmark of their market and size.
+
+    One row per property and bedroom count; units without a count form a row of their own.
+    ``benchmarks`` holds one row per market, fiscal year and bedrooms. Without a benchmark its
+    columns are NULL.
+    """
+    offered = benchmarks.filter(F.col("fiscal_year") == fiscal_year).select(
+        "market_id", "bedrooms", F.col("fmr_amount").alias("benchmark_rent"), "benchmark_label"
+    )
+    within = F.count_if(F.col("monthly_rent") <= F.col("benchmark_rent"))
+    return (
+        roll.filter("lease_id is not null").select("property_id", "unit_id", "monthly_rent")
+        .join(raw_units.select("unit_id", "bedrooms"), "unit_id")
+        .join(properties.select("property_id", "market_id"), "property_id")
+        .join(offered, ["market_id", "bedrooms"], "left")
+        .groupBy("property_id", "bedrooms", "market_id", "benchmark_rent", "benchmark_label")
+        .agg(
+            F.count(F.lit(1)).alias("occupied_units"),
+            (F.sum("monthly_rent").cast("double") / F.count("monthly_rent")).alias("average_rent"),
+            within.alias("_within"),
+        )
+        .select(
+            "property_id", "bedrooms", "market_id", "occupied_units", "average_rent", "benchmark_rent",
+            "benchmark_label", safe_div("average_rent", "benchmark_rent").alias("rent_to_benchmark"),
+            F.when(F.col("benchmark_rent").isNotNull(), F.col("_within")).alias("units_within_benchmark"),
+        )
+    )
+
+
+def resident_stays(leases: DataFrame) -> DataFrame:
+    """How long each resident stayed over all renewals, and how the rent changed.
+
+    A stay holds the leases of one tenant that renew one another, directly or through others;
+    branches and loops of renewals belong to one stay. A lease without a renewal is a stay.
+    """
+    earlier = leases.select(F.col("lease_id").alias("renewal_of_lease_id"), "tenant_id")
+    renewals = leases.select("lease_id", "renewal_of_lease_id", "tenant_id").join(
+        earlier, ["renewal_of_lease_id", "tenant_id"]
+    )
+    stays = connected_components(renewals.select(F.col("lease_id").alias("a"), F.col("renewal_of_lease_id").alias("b")))
+    terms = leases.join(stays.withColumnRenamed("node", "lease_id"), "lease_id", "left")
+    return (
+        terms.groupBy(F.coalesce("component", "lease_id").alias("stay_id"))
+        .agg(
+            F.min("tenant_id").alias("tenant_id"),
+            F.count(F.lit(1)).alias("lease_count"),
+            F.min("lease_start_date").alias("stay_start"),
+            F.max("lease_end_date").alias("stay_end"),
+            F.min(F.struct("lease_start_date", "lease_id", "monthly_rent")).alias("_first"),
+            F.max(F.struct("lease_start_date", "lease_id", "monthly_rent")).alias("_last"),
+        )
+        .select(
+            "stay_id", "tenant_id", "lease_count", "stay_start", "stay_end",
+            F.col("_first.monthly_rent").alias("first_rent"), F.col("_last.monthly_rent").alias("last_rent"),
+            money(F.col("_last.monthly_rent") - F.col("_first.monthly_rent")).alias("rent_change"),
+        )
+    )
+
+
 def daily_occupancy(
     properties: DataFrame, units: DataFrame, leases: DataFrame, as_of: AsOf | None = None
 ) -> DataFrame:
@@ -514,6 +577,81 @@ def delinquency_aging(
     )
 
 
+def delinquency_migration(
+    charges: DataFrame,
+    allocations: DataFrame,
+    units: DataFrame,
+    properties: DataFrame,
+    tenants: DataFrame,
+    as_of: AsOf | None = None,
+    first_month_end: dt.date = dt.date(2023, 7, 31),
+) -> DataFrame:
+    """How tenants move between ageing buckets from one month end to the next, with their balances.
+
+    Moves are counted from ``first_month_end`` on. The state at each month end is that of ``delinquency_aging`` on that day. A charge's unpaid
+    balance changes only in months with allocations, so it is worked out once per such month and
+    spread over the month ends it holds for, instead of ageing all charges anew each month.
+    """
+    t = AsOf.of(as_of)
+    first = F.lit(first_month_end)
+    final = F.when(F.last_day(t.as_of_col) == t.as_of_col, t.as_of_col).otherwise(
+        F.last_day(F.add_months(t.as_of_col, -1))
+    )
+    rent = (
+        charges.filter((F.col("charge_type") == "rent") & (F.last_day("due_date") <= final))
+        .join(properties.select("property_id"), "property_id")
+        .join(units.select("unit_id"), "unit_id")
+        .join(tenants.select("tenant_id"), "tenant_id")
+        .select("charge_id", "tenant_id", "due_date", "net_charge_amount")
+    )
+    changes = (
+        allocations.select("charge_id", F.last_day("allocation_date").alias("since"), F.col("allocated_amount").alias("paid"))
+        .filter(F.col("since") <= final)
+        .unionAll(rent.select("charge_id", F.last_day("due_date"), zero_money()))
+        .groupBy("charge_id", "since").agg(F.sum("paid").alias("paid"))
+    )
+    by_month = Window.partitionBy("charge_id").orderBy("since")
+    spans = changes.select(
+        "charge_id", "since", F.sum("paid").over(by_month).alias("paid"),
+        F.coalesce(F.last_day(F.add_months(F.lead("since").over(by_month), -1)), final).alias("until"),
+    )
+    start = F.greatest("since", F.last_day("due_date"), first)
+    unpaid = (
+        rent.join(spans, "charge_id")
+        .filter((F.col("net_charge_amount") > F.col("paid")) & (start <= F.col("until")))
+        .withColumn("month_start", F.explode(F.sequence(month_start(start), month_start(F.col("until")), F.expr("interval 1 month"))))
+    )
+    month_end = F.last_day("month_start")
+    states = (
+        unpaid.groupBy("tenant_id", month_end.alias("month_end"))
+        .agg(F.min("due_date").alias("_oldest"), money(F.sum(F.col("net_charge_amount") - F.col("paid"))).alias("balance"))
+        .withColumn("bucket", aging_bucket(F.datediff("month_end", "_oldest")))
+    )
+    # Each state closes its own month and opens the next.
+    closing = states.select(
+        "tenant_id", "month_end", F.lit(None).cast("string").alias("opened"), zero_money().alias("opening"),
+        F.col("bucket").alias("closed"), F.col("balance").alias("closing"),
+    )
+    opening = states.select(
+        "tenant_id", F.last_day(F.add_months("month_end", 1)), "bucket", "balance",
+        F.lit(None).cast("string"), zero_money(),
+    )
+    moves = (
+        closing.unionAll(opening).filter((F.col("month_end") > first) & (F.col("month_end") <= final))
+        .groupBy("tenant_id", "month_end")
+        .agg(
+            F.coalesce(F.max("opened"), F.lit("none")).alias("from_bucket"),
+            F.coalesce(F.max("closed"), F.lit("none")).alias("to_bucket"),
+            F.sum("opening").alias("opening"), F.sum("closing").alias("closing"),
+        )
+    )
+    return moves.groupBy("month_end", "from_bucket", "to_bucket").agg(
+        F.count(F.lit(1)).alias("tenant_count"),
+        money(F.sum("opening")).alias("opening_balance"),
+        money(F.sum("closing")).alias("closing_balance"),
+    )
+
+
 EXPIRATION_ACTION = "Contact the tenant about renewal, or plan marketing of the unit."
 DELINQUENCY_ACTION = "Review the tenant ledger and start collection outreach."
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
-from ..operators import clean, conform, quality, reports
+from ..operators import clean, conform, leasing, quality, reports
 from ..sources import reader
 from ..sources.schemas import KEY_COLUMNS
 from .portfolio import Portfolio
@@ -544,6 +544,25 @@ def vendor_outlier_worklist(spark, path, as_of=None):
     return reports.vendor_outlier_worklist(_p(spark, path, as_of).vendor_scorecard)
 
 
+# Residents and the rental market ---------------------------------------------------------
+def delinquency_migration(spark, path, as_of=None):
+    """Tenants and balances that moved between ageing buckets, month by month."""
+    return _p(spark, path, as_of).delinquency_migration
+
+
+def resident_stays(spark, path, as_of=None):
+    """Length and rent change of each resident's stay over all renewals."""
+    return _p(spark, path, as_of).resident_stays
+
+
+def rent_benchmark_comparison(spark, path, as_of=None, fiscal_year: int = 2026):
+    """Rents per property and bedroom count beside the public fair-market rent."""
+    p = _p(spark, path, as_of)
+    return leasing.rent_benchmark_comparison(
+        p.rent_roll, p.clean_properties, p.raw["rental_units"], dim_rent_benchmarks(spark, path), fiscal_year
+    )
+
+
 # Dashboards, release gate and warehouse build -------------------------------------------
 def financial_dashboard(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
     """Financial dashboard panels for a property scope and date, as (panel, row_json)."""
@@ -582,6 +601,25 @@ def guarded_release(spark, path, published_root: str | None = None, as_of=None,
     return release(spark, path, published_root or fresh_folder(spark, "rentroll-published"), as_of, block)
 
 
+def intake_delivery(spark, path, out_root: str | None = None):
+    """Publish the accepted rows of a delivery, quarantine the rejected ones and list what was rejected.
+
+    The tables go to ``out_root``, by default a new folder below the shared checkpoint folder."""
+    from ..sources.sink import fresh_folder
+    from .intake import intake_delivery as take_in
+
+    return take_in(spark, path, out_root or fresh_folder(spark, "rentroll-intake"))
+
+
+def publish_dimensions(spark, path, out_root: str | None = None):
+    """Publish the property, tenant and vendor dimensions to ``out_root``, by default a new folder below
+    the shared checkpoint folder."""
+    from ..sources.sink import fresh_folder
+    from .warehouse import publish_dimensions as publish
+
+    return publish(_p(spark, path), out_root or fresh_folder(spark, "rentroll-dimensions"))
+
+
 def build_portfolio_warehouse(spark, path, out_root: str | None = None, as_of=None):
     """Full build into ``out_root``; by default a new folder below the shared checkpoint
     folder of the session."""

@@ -246,6 +246,17 @@ class Portfolio:
             self.t,
         )
 
+    @cached_property
+    def delinquency_migration(self) -> DataFrame:
+        return leasing.delinquency_migration(
+            self.conform_charges, self.conform_allocations, self.dim_units, self.clean_properties,
+            self.clean_tenants, self.t,
+        )
+
+    @cached_property
+    def resident_stays(self) -> DataFrame:
+        return leasing.resident_stays(self.clean_leases)
+
     @cached_property
     def leasing_action_queue(self) -> DataFrame:
         return leasing.leasing_action_queue(self.expiration_exposure, self.delinquency_aging, self.t)

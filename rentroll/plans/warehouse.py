@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.reader import read_sources, validate_source_schemas
@@ -73,6 +74,27 @@ def build_tables(spark: SparkSession, source_path: str, out_root: str, as_of=Non
     return p, built
 
 
+DIMENSIONS = {
+    "dim_properties": ("clean_properties", "property_id", "property_name"),
+    "dim_tenants": ("clean_tenants", "tenant_id", "tenant_name"),
+    "dim_vendors": ("clean_vendors", "vendor_id", "vendor_name"),
+}
+
+
+def publish_dimensions(p: Portfolio, out_root: str) -> DataFrame:
+    """Publish properties, tenants and vendors as ``out_root/<dimension>`` for other tools to join.
+
+    A rerun replaces all three; those no longer active stay. Returns ``dimension, entity_id,
+    entity_name``, one row per published row.
+    """
+    listed = None
+    for dimension, (cleaned, key, name) in DIMENSIONS.items():
+        table = publish(p.spark, getattr(p, cleaned), os.path.join(out_root, dimension))
+        rows = table.select(F.lit(dimension).alias("dimension"), F.col(key).alias("entity_id"), F.col(name).alias("entity_name"))
+        listed = rows if listed is None else listed.unionAll(rows)
+    return listed
+
+
 def build_portfolio_warehouse(spark: SparkSession, source_path: str, out_root: str, as_of=None) -> DataFrame:
     """Build and publish every table (full refresh), then check them.
 
