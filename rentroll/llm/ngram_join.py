@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentroll.llm.components import connected_components
+from rentroll.functions.components import connected_components
 from rentroll.llm.shingles import mix, shingle_set
 
 PERCENT = 75
