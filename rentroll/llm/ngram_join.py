@@ -13,7 +13,9 @@ are joined on equal words. Up to 57 words per document and pair of bands are use
 threshold agrees in each with a probability of a third at least. It thus agrees in four or more but for one
 case in a million, and far more surely if it is more similar, so every document may leave out its three most
 frequent words, which are those of passages that many documents share. Sets below 171 shingles are
-joined on single shingles instead, the rarest quarter of each set, which misses nothing.
+joined on single shingles instead, the rarest quarter of each set, which misses nothing. Two sets whose
+first common shingle comes late have too few left to link: no pair is formed then. This holds for most
+documents that have only a frequent passage in common.
 
 *Verify.* Equal sets are one class from the start. Within a group of equal words every class is
 first compared with the smallest one only; the components that this yields leave few pairs to
@@ -162,7 +164,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     hits = ranked.where(F.expr(f"""
         if(kind = {_SINGLE}, n - held + place <= n - ceil(n * {PERCENT} / 100) + 1, place <= held - {FREQUENT})
-    """)).select("key", "rep", "n").checkpoint()
+    """)).select("key", "rep", "n", F.when(F.col("kind") == _SINGLE, F.expr("held - place + 1")).otherwise(F.col("n")).alias("left"))
+    hits = hits.checkpoint()
 
     involved = hits.select(F.col("rep").alias("id")).distinct().checkpoint()
     if involved.count() <= BROADCAST_ROWS:
@@ -171,23 +174,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         texts.join(involved, "id", "left_semi").select(F.col("id").alias("rep"), _shingle_bytes("t").alias("shingles"))
         .checkpoint()
     )
-    sized = F.expr(f"100 * least(n, m) >= {PERCENT} * greatest(n, m)")
-    pivots = hits.groupBy("key").agg(F.min(F.struct("rep", "n")).alias("p"))
+    # ``left`` counts the shingles from the key on: at the first common key it bounds what two sets share.
+    fits = F.expr(f"{100 + PERCENT} * least(left, left2) >= {PERCENT} * (n + m)")
+    pivots = hits.groupBy("key").agg(F.min(F.struct("rep", "n", "left")).alias("p"))
     stars = (
-        hits.join(pivots, "key").select(F.col("rep").alias("a"), "n", F.col("p.rep").alias("b"), F.col("p.n").alias("m"))
-        .where((F.col("a") > F.col("b")) & sized).select("a", "b").distinct()
+        hits.join(pivots, "key")
+        .select(F.col("rep").alias("a"), "n", "left", F.col("p.rep").alias("b"), F.col("p.n").alias("m"), F.col("p.left").alias("left2"))
+        .where((F.col("a") > F.col("b")) & fits).select("a", "b").distinct()
     )
     links = _verify(stars, sketches, sets).checkpoint()
     grouped = connected_components(links)
 
     placed = hits.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "key", "rep", "n", F.coalesce("component", "rep").alias("c")
+        "key", "rep", "n", "left", F.coalesce("component", "rep").alias("c")
+    )
+    # The smaller set of a linked pair has at least this much left at the first common key.
+    early = F.expr(f"{100 + PERCENT} * left >= {2 * PERCENT} * n")
+    open_keys = (
+        placed.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.max(early).alias("early"))
+        .where("lo < hi and early").select("key")
     )
-    open_keys = placed.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
     rest = placed.join(open_keys, "key").checkpoint()
-    other = rest.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
-    pairs = rest.withColumnRenamed("rep", "a").join(other, "key").where((F.col("c") < F.col("d")) & sized)
-    missing = _verify(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), sketches, sets).checkpoint()
+    smaller = rest.where(early).select(
+        "key", F.col("rep").alias("rep2"), F.col("n").alias("m"), F.col("left").alias("left2"), F.col("c").alias("d")
+    )
+    pairs = rest.join(smaller, "key").where(F.expr("c <> d and (m < n or m = n and rep2 < rep)") & fits).select(
+        F.greatest("rep", "rep2").alias("a"), F.least("rep", "rep2").alias("b")
+    )
+    missing = _verify(pairs.distinct().join(stars, ["a", "b"], "left_anti"), sketches, sets).checkpoint()
     if not missing.isEmpty():
         grouped = connected_components(links.unionAll(missing))
 
