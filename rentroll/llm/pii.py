@@ -74,12 +74,16 @@ _LOOK_ALIKE = dict(zip(
 _HIDDEN = "­​‌‍⁠﻿"
 _DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?(?:{_WORD}|[0-9])(?:[ -]+(?:{_WORD}|[0-9]))+\b", re.I)
-_SPELLED_PAIR = re.compile(rf"{_WORD}[ -]+(?:{_WORD}|[0-9])|[0-9][ -]+{_WORD}")
-_SPELLED_PART = re.compile(rf"plus|{_WORD}|[0-9]", re.I)
-_BRACKETS = re.compile(r"\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*", re.I)
-_SPOKEN = re.compile(r"[\w.%+-]+ at [\w-]+(?: ?(?:dot|\.) ?[\w-]+)* dot [\w-]+", re.I)
-_SPOKEN_PART = re.compile(r" (at|dot) ", re.I)
+_SPELLED = re.compile(
+    rf"\b(?:plus[ -]+)?(?:{_WORD}|[0-9]+(?=\.)|[0-9])(?:[ -]+(?:{_WORD}|[0-9])|\.(?:{_WORD}|[0-9]+))+\b", re.I
+)
+_SPELLED_PAIR = re.compile(rf"{_WORD}[ .-]+(?:{_WORD}|[0-9])|[0-9][ .-]+{_WORD}")
+_SPELLED_PART = re.compile(rf"plus|{_WORD}|[0-9.]", re.I)
+_NUMBER = re.compile(rf"(?:{_WORD}|[0-9+-])+", re.I)
+_BRACKETED = r"(?:(?<!\s)\s++)?+[\[({<]\s*+(?:at|dot)\s*+[\])}>]\s*+"
+_BRACKETS = re.compile(_BRACKETED, re.I)
+_JOINT = re.compile(rf"[.@]| @ | +(?:at|dot) +|{_BRACKETED}", re.I)
+_CHAIN = re.compile(rf"(?<![\w%+-])[\w%+-]++(?:(?:{_JOINT.pattern})[\w%+-]++)++", re.I)
 _FOREIGN = re.compile(rf"[^\x00-ɏ‐-‧‰-⁞]|[{_HIDDEN}]")
 
 
@@ -90,7 +94,7 @@ def _suspect(text: str) -> bool:
     if not text.isascii() and _FOREIGN.search(text):
         return True
     lower = text.lower()
-    if " dot " in lower and " at " in lower:
+    if " dot " in lower:
         return True
     return bool(_SPELLED_PAIR.search(lower)) and bool(_SPELLED.search(text))
 
@@ -131,10 +135,38 @@ def _letters(text: str) -> Iterator[tuple[int, int, str]]:
             yield i, i + 1, str(digit)
 
 
+def _sign(joint: str) -> str:
+    return "@" if "@" in joint or "at" in joint.lower() else "."
+
+
+def _spoken(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """The joints to rewrite in one chain of words that ``at`` and ``dot`` join in any spelling.
+
+    The last ``at`` before a domain makes the address. A spoken one needs a disguised dot in the domain, for
+    "look at example.com" is no address. Between numbers every dot counts.
+    """
+    joints = [(*m.span(), _sign(m[0])) for m in _JOINT.finditer(text, start, end)]
+    words = [start, *(b for _, b, _ in joints)], [*(a for a, _, _ in joints), end]
+    numbers = [bool(_NUMBER.fullmatch(text, a, b)) for a, b in zip(*words)]
+    yield from (j for i, j in enumerate(joints) if j[2] == "." and numbers[i] and numbers[i + 1])
+    stop = len(joints)
+    ats = [i for i, j in enumerate(joints) if j[2] == "@"]
+    while ats:
+        at = ats.pop()
+        domain = joints[at + 1 : stop]
+        spoken = text[joints[at][0] : joints[at][1]].strip().lower() == "at"
+        if domain and (not spoken or any(b - a > 1 for a, b, _ in domain)):
+            first = ats[-1] + 1 if ats else 0
+            yield from joints[first:stop]
+            stop = first
+        else:
+            stop = at
+
+
 def _separators(text: str) -> Iterator[tuple[int, int, str]]:
-    edits = [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETS.finditer(text)]
-    for m in _SPOKEN.finditer(text):
-        edits += [(*p.span(), "@" if p[1].lower() == "at" else ".") for p in _SPOKEN_PART.finditer(text, *m.span())]
+    edits = [(*m.span(), _sign(m[0])) for m in _BRACKETS.finditer(text)]
+    for m in _CHAIN.finditer(text):
+        edits += _spoken(text, *m.span())
     done = 0
     for start, end, new in sorted(edits):
         if start >= done:

@@ -46,6 +46,12 @@ def test_plain_identifiers_match_a_direct_search():
     ("ask john at example dot com today", "email", "john at example dot com"),
     ("call plus four nine one five one two three four five six", "phone", "plus four nine one five one two three four five six"),
     ("j\u0430ne@example.com", "email", "j\u0430ne@example.com"),
+    ("ask jane [at] example dot com", "email", "jane [at] example dot com"),
+    ("ask jane at example (dot) com", "email", "jane at example (dot) com"),
+    ("ask john dot smith at example dot com", "email", "john dot smith at example dot com"),
+    ("mail me at john dot smith at example dot co.uk.", "email", "john dot smith at example dot co.uk"),
+    ("host 192 dot 168 dot 1 dot 1 is up", "ip", "192 dot 168 dot 1 dot 1"),
+    ("host one nine two dot 168 dot zero dot 17 is up", "ip", "one nine two dot 168 dot zero dot 17"),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
     plain, hidden = pii.find_identifiers(text)
@@ -54,6 +60,7 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
 
 def test_ordinary_words_are_no_disguise():
     assert pii.find_identifiers("we met at noon, one two three, connect the dot to the line") == ([], [])
+    assert pii.find_identifiers("look at example.com for a polka dot dress at shop.example.com, size 2 dot 5") == ([], [])
 
 
 def test_identifiers_of_odd_rows(spark):
