@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 FIRST_DIGIT = 64
 GROWTH = 64
 
-_LENGTH, _PREFIX = "__length", "__prefix"
+_LENGTH, _PREFIX, _ROW = "__length", "__prefix", "__row"
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -23,9 +23,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows belong together when their texts are the same bytes; a null text counts as empty. The
     row with the largest id stays (``kept``), ``keep_id`` is its id and ``group_size`` the
-    number of rows with that text. Rows that repeat both id and text are one document: they
-    share one fate. An empty table gives an empty result; columns of the input that carry one of
-    the three result names are replaced.
+    number of rows with that text. Exactly one row of each text stays, also where rows repeat both
+    id and text or have no id. An empty table gives an empty result; columns of the input that
+    carry one of the three result names are replaced.
     """
     results = ("keep_id", "group_size", "kept")
     columns = [c for c in docs.columns if c not in results]
@@ -38,16 +38,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         shared = rows.groupBy(_LENGTH, _PREFIX).count().where("count > 1").select(_LENGTH, _PREFIX)
         parts.append(
             rows.join(shared, [_LENGTH, _PREFIX], "left_anti")
-            .select(*columns, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+            .select(*columns, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+        )
+        # The checkpoint fixes the row numbers, which decide between rows of the same id.
+        level = (
+            rows.join(shared, [_LENGTH, _PREFIX], "left_semi").drop(_PREFIX)
+            .withColumn(_ROW, F.monotonically_increasing_id()).checkpoint()
         )
-        level = rows.join(shared, [_LENGTH, _PREFIX], "left_semi").drop(_PREFIX).checkpoint()
         longest = level.agg(F.max(_LENGTH)).first()[0]
         if longest is None or longest <= width:
             break
         width = min(width * GROWTH, 2**31 - 1)
-    classes = level.groupBy(text.alias(_PREFIX)).agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    parts.append(level.withColumn(_PREFIX, text).join(classes, _PREFIX).select(*columns, "keep_id", "group_size"))
+    last = F.max(F.struct(F.col(id_col).alias("id"), F.col(_ROW).alias("row"))).alias("last")
+    classes = level.groupBy(text.alias(_PREFIX)).agg(last, F.count(F.lit(1)).alias("group_size"))
+    parts.append(
+        level.withColumn(_PREFIX, text).join(classes, _PREFIX)
+        .select(*columns, F.col("last.id").alias("keep_id"), "group_size", (F.col(_ROW) == F.col("last.row")).alias("kept"))
+    )
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
+    return out
