@@ -155,15 +155,15 @@ class ByteTagger:
 
 
 def train_tagger(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteTagger | None:
-    """A network trained on about ``SAMPLE_PER_LANGUAGE`` documents of each language.
+    """A network trained on about ``SAMPLE_PER_LANGUAGE`` distinct texts of each language.
 
     Rows without a language or a letter are passed over; a hash of the text picks the sample, so
-    reruns agree. Two windows are read from each picked document. Without labelled rows there is no network.
+    reruns agree, and copies of a text count once. Two windows are read from each picked document. Without labelled rows there is no network.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return None
     languages = sorted(counts)
@@ -171,8 +171,10 @@ def train_tagger(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
     picked = rows.where(draw < share[F.col("lang")]).select(
-        "lang", F.array(F.substring("text", 1, WINDOW), F.col("text").substr(place + 1, F.lit(WINDOW))).alias("parts")
-    )
+        "lang",
+        F.xxhash64("text").alias("hash"),
+        F.array(F.substring("text", 1, WINDOW), F.col("text").substr(place + 1, F.lit(WINDOW))).alias("parts"),
+    ).distinct()
     samples = sorted((r["lang"], part) for r in picked.collect() for part in r["parts"] if part)
     windows = np.frombuffer(
         b"".join(part.encode("utf-8", "replace")[:WINDOW].ljust(WINDOW, b"\0") for _, part in samples), np.uint8

@@ -114,7 +114,7 @@ class ClauseGrammar:
 
 
 def learn_grammar(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic") -> ClauseGrammar:
-    """A grammar from labelled documents, of which a hash picks about ``SAMPLE``.
+    """A grammar from the distinct labelled texts, of which a hash picks about ``SAMPLE``.
 
     Words and word beginnings become insults if at least ``LEAST_SUPPORT`` toxic documents hold them and they are
     ``LEAST_ODDS`` times as frequent there as in the others; the best ``TERMS`` are kept. Rows without a text
@@ -123,9 +123,9 @@ def learn_grammar(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull()).select(
         F.col(text_col).alias("text"), (F.col(toxic_col) > 0).cast("int").alias("toxic")
     )
-    total = rows.count()
+    total = rows.agg(F.count_distinct(F.xxhash64("text"), "toxic")).first()[0]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.where(draw < min(1.0, SAMPLE / max(1, total)))
+    sample = rows.where(draw < min(1.0, SAMPLE / max(1, total))).distinct()
     found = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(found) < 2:
         return ClauseGrammar()

@@ -124,6 +124,13 @@ def test_languages_are_learned_from_labels(spark):
     assert language_id.train_tagger(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_copies_of_a_text_do_not_weigh_in_training(spark):
+    rows = [(f"{word} {i} was here", word[0], i % 2) for i in range(20) for word in ("grumbler", "stone")]
+    once, often = (spark.createDataFrame(r, "text string, lang string, toxic int") for r in (rows, rows + rows[:1] * 300))
+    assert np.array_equal(language_id.train_tagger(once).bias, language_id.train_tagger(often).bias)
+    assert toxicity.learn_grammar(once).weights == pytest.approx(toxicity.learn_grammar(often).weights)
+
+
 def test_clauses_are_weighed_by_their_path():
     grammar = toxicity.ClauseGrammar({"fool": 2.0, "brute*": 1.0})
     path = lambda text: toxicity.PATHS[int(np.argmax(grammar.paths(text)))] if grammar.paths(text).any() else None
