@@ -14,6 +14,7 @@ from rentroll.llm.mixing import mix_sources
 from rentroll.llm.ngram_join import near_duplicates
 from rentroll.llm.packing import pack_documents
 from rentroll.llm.pii import personal_data
+from rentroll.llm.pivot_search import nearest_vectors
 from rentroll.llm.token_counts import count_tokens
 from rentroll.llm.toxicity import learn_grammar, score_toxicity
 from rentroll.llm.url_rules import judge_urls, rule_table
@@ -100,3 +101,8 @@ def measure_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's pieces in training sequences."""
     return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def search_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
