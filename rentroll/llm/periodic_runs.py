@@ -120,8 +120,9 @@ def find_fragments(texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]
     while REPEATS * octave <= longest:
         # The last tile is filled up with marks of its own.
         every = np.concatenate([*parts, np.arange(-2 * octave - 1, -1)])
-        for boundary in _suspects(every, octave).tolist():
-            doc = int(np.searchsorted(starts, boundary, "right")) - 1
+        boundaries = _suspects(every, octave)
+        owners = np.searchsorted(np.array(starts), boundaries, "right") - 1
+        for boundary, doc in zip(boundaries.tolist(), owners.tolist()):
             first, last = starts[doc], starts[doc] + len(texts[doc])
             out[doc] += solve_tile(every[first:last], boundary - first, octave) if boundary < last else ()
         octave *= 2
