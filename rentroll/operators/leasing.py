@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.components import connected_components
-from ..functions.dates import AsOf, month_start
+from ..functions.dates import AsOf, active_on, month_start
 from ..functions.numeric import money, pct, round_to, safe_div, zero_money
 from .conform import allocation_totals
 
@@ -140,27 +140,20 @@ def resident_stays(leases: DataFrame) -> DataFrame:
     )
 
 
-def daily_occupancy(
-    properties: DataFrame, units: DataFrame, leases: DataFrame, as_of: AsOf | None = None
-) -> DataFrame:
-    """Rentable, occupied and vacant units per property and day of the history window.
-
-    Instead of expanding units x days x leases, every unit interval and every (merged)
-    occupied interval becomes a +n at its first day and a -n the day after its last; the
-    deltas are summed per property and day and accumulated along each property's calendar.
-    Occupied intervals of one unit are merged first (each start moved past the running
-    maximum end of the earlier ones) so a unit is counted once however many leases cover it.
-    """
-    t = AsOf.of(as_of)
-    hs, end = t.history_start_col, t.as_of_col
-    prop = properties.select(
+def _history_window(properties: DataFrame, t: AsOf) -> DataFrame:
+    """Properties with the days of the history window on which they are active."""
+    end = t.as_of_col
+    return properties.select(
         *PROPERTY_ATTRS,
-        F.greatest("active_from", hs).alias("_p_from"),
+        F.greatest("active_from", t.history_start_col).alias("_p_from"),
         F.least(F.coalesce("active_to", end), end).alias("_p_to"),
     ).filter(F.col("_p_from") <= F.col("_p_to"))
-    window = prop.select("property_id", "_p_from", "_p_to")
 
-    unit_span = (
+
+def rentable_spans(properties: DataFrame, units: DataFrame, t: AsOf) -> DataFrame:
+    """First and last day of the history window on which each rentable unit and its property are active."""
+    window = _history_window(properties, t).select("property_id", "_p_from", "_p_to")
+    return (
         units.filter(F.col("is_rentable"))
         .select("unit_id", "property_id", "active_from", "active_to")
         .join(window, "property_id")
@@ -172,21 +165,13 @@ def daily_occupancy(
         )
         .filter(F.col("_u_from") <= F.col("_u_to"))
     )
-    unit_deltas = (
-        unit_span.groupBy("property_id", "_u_from", "_u_to")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(
-            "property_id",
-            F.explode(
-                F.array(
-                    F.struct(F.col("_u_from").alias("day"), F.col("_n").alias("du")),
-                    F.struct(F.date_add("_u_to", 1).alias("day"), (-F.col("_n")).alias("du")),
-                )
-            ).alias("_d"),
-        )
-        .select("property_id", F.col("_d.day").alias("day"), F.col("_d.du").alias("du"), F.lit(0).cast("long").alias("do"))
-    )
 
+
+def occupied_spans(unit_span: DataFrame, leases: DataFrame) -> DataFrame:
+    """The parts of ``rentable_spans`` covered by leases, without overlaps within a unit.
+
+    Each start is moved past the running maximum end of the earlier ones.
+    """
     start, stop = _occupied_span()
     spans = (
         leases.select("unit_id", start.alias("_s"), stop.alias("_e"))
@@ -204,7 +189,7 @@ def daily_occupancy(
         .orderBy("_s", "_e")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    merged = (
+    return (
         spans.withColumn("_prev_end", F.max("_e").over(w))
         .withColumn(
             "_s",
@@ -214,7 +199,38 @@ def daily_occupancy(
         )
         .filter(F.col("_s") <= F.col("_e"))
     )
-    occ_deltas = merged.select(
+
+
+def daily_occupancy(
+    properties: DataFrame, units: DataFrame, leases: DataFrame, as_of: AsOf | None = None
+) -> DataFrame:
+    """Rentable, occupied and vacant units per property and day of the history window.
+
+    Instead of expanding units x days x leases, every unit interval and every (merged)
+    occupied interval becomes a +n at its first day and a -n the day after its last; the
+    deltas are summed per property and day and accumulated along each property's calendar.
+    Occupied intervals of one unit are merged first (each start moved past the running
+    maximum end of the earlier ones) so a unit is counted once however many leases cover it.
+    """
+    t = AsOf.of(as_of)
+    prop = _history_window(properties, t)
+    unit_span = rentable_spans(properties, units, t)
+    unit_deltas = (
+        unit_span.groupBy("property_id", "_u_from", "_u_to")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            "property_id",
+            F.explode(
+                F.array(
+                    F.struct(F.col("_u_from").alias("day"), F.col("_n").alias("du")),
+                    F.struct(F.date_add("_u_to", 1).alias("day"), (-F.col("_n")).alias("du")),
+                )
+            ).alias("_d"),
+        )
+        .select("property_id", F.col("_d.day").alias("day"), F.col("_d.du").alias("du"), F.lit(0).cast("long").alias("do"))
+    )
+
+    occ_deltas = occupied_spans(unit_span, leases).select(
         "property_id",
         F.explode(
             F.array(
@@ -345,6 +361,98 @@ def vacancy_episodes(leases: DataFrame, properties: DataFrame, as_of: AsOf | Non
     )
 
 
+def vacancy_duration_curve(
+    episodes: DataFrame, leases: DataFrame, properties: DataFrame, units: DataFrame, as_of: AsOf | None = None
+) -> DataFrame:
+    """Share of units still vacant after so many days, per market and class (product-limit estimator).
+
+    Takes ``vacancy_episodes``. Units that are still empty on the reporting date count as at risk for as long as
+    they have been empty so far; leaving them out would make vacancies look shorter than they are. Vacancies are
+    counted per duration first, so the running products go over days and not over vacancies.
+    """
+    t = AsOf.of(as_of)
+    day, group = t.as_of_col, ["market_id", "property_class"]
+    order = Window.partitionBy(*_unit_partition()).orderBy("lease_start_date", "lease_id")
+    ended = (
+        leases.withColumn("_next_start", F.lead("lease_start_date").over(order))
+        .filter((F.col("lease_end_date") < day) & (F.col("lease_outcome") != "renewed"))
+        .filter(F.col("_next_start").isNull() | (F.col("_next_start") > day))
+        .select("property_id", "unit_id", F.datediff(day, "lease_end_date").alias("vacancy_days"))
+    )
+    active = active_on("active_from", "active_to", day)
+    still_open = (
+        ended.join(properties.filter(active).select("property_id", *group), "property_id")
+        .join(units.filter(active & F.col("is_rentable")).select("unit_id"), "unit_id")
+    )
+    finished = episodes.select(*group, "vacancy_days", F.lit(1).alias("_relet"))
+    counts = (
+        finished.unionByName(still_open.select(*group, "vacancy_days", F.lit(0).alias("_relet")))
+        .groupBy(*group, "vacancy_days")
+        .agg(F.sum("_relet").alias("relet_count"), F.count(F.lit(1)).alias("_vacancies"))
+    )
+    shorter = Window.partitionBy(*group).orderBy("vacancy_days").rowsBetween(Window.unboundedPreceding, 0)
+    longer = Window.partitionBy(*group).orderBy(F.desc("vacancy_days")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counts.withColumn("at_risk_count", F.sum("_vacancies").over(longer))
+        .filter(F.col("relet_count") > 0)
+        .select(
+            *group, "vacancy_days", "relet_count", "at_risk_count",
+            F.product(1 - F.col("relet_count") / F.col("at_risk_count")).over(shorter).alias("still_vacant_share"),
+        )
+    )
+
+
+def potential_rent_to_cash(
+    properties: DataFrame, units: DataFrame, leases: DataFrame, collections: DataFrame, as_of: AsOf | None = None
+) -> DataFrame:
+    """From potential rent at market rates to cash, per property and month.
+
+    Takes ``collections_monthly``. Units count as in ``daily_occupancy``. A unit's rentable and occupied days are
+    cut at month ends and multiplied with its market rent, so no day is expanded.
+    """
+    t = AsOf.of(as_of)
+    month = ["property_id", "month_start_date"]
+    spans = rentable_spans(properties, units, t)
+    occupied = occupied_spans(spans, leases)
+
+    def rent_days(spans: DataFrame, first: str, last: str, name: str) -> DataFrame:
+        months = F.explode(F.sequence(month_start(F.col(first)), month_start(F.col(last)), F.expr("interval 1 month")))
+        cut = spans.select("unit_id", "property_id", first, last, months.alias("month_start_date"))
+        days = F.datediff(F.least(last, F.last_day("month_start_date")), F.greatest(first, "month_start_date")) + 1
+        rents = units.select("unit_id", "market_rent")
+        return cut.join(rents, "unit_id").groupBy(*month).agg(F.sum(F.col("market_rent") * days).alias(name))
+
+    days_in_month = F.dayofmonth(F.last_day("month_start_date"))
+
+    def per_month(amount: Column) -> Column:
+        return money(F.round(amount.cast("decimal(28,6)") / days_in_month, 2))
+
+    potential = rent_days(spans, "_u_from", "_u_to", "_potential")
+    taken = rent_days(occupied, "_s", "_e", "_taken")
+    z = zero_money()
+    cash = collections.select(
+        "property_id", F.col("performance_month").alias("month_start_date"), "charges_net_of_credits",
+        "approved_credit_amount", "allocated_payment_amount", "outstanding_charge_balance",
+    )
+    found = (
+        potential.join(taken, month, "left").join(cash, month, "left").join(_property_attrs(properties), "property_id")
+        .select(
+            *PROPERTY_ATTRS, "month_start_date",
+            per_month(F.col("_potential")).alias("potential_rent"),
+            per_month(F.col("_potential") - F.coalesce("_taken", F.lit(0))).alias("vacancy_loss"),
+            money(F.coalesce(F.col("charges_net_of_credits") + F.col("approved_credit_amount"), z)).alias("billed_amount"),
+            F.coalesce("approved_credit_amount", z).alias("credit_amount"),
+            F.coalesce("outstanding_charge_balance", z).alias("unpaid_amount"),
+            F.coalesce("allocated_payment_amount", z).alias("collected_amount"),
+        )
+    )
+    gap = money(F.col("potential_rent") - F.col("vacancy_loss") - F.col("billed_amount"))
+    return found.select(
+        *PROPERTY_ATTRS, "month_start_date", "potential_rent", "vacancy_loss", gap.alias("rent_gap"),
+        "billed_amount", "credit_amount", "unpaid_amount", "collected_amount",
+    )
+
+
 def expiration_exposure(
     leases: DataFrame,
     units: DataFrame,

@@ -586,3 +586,45 @@ def vendor_scorecard(
         .otherwise("comparable")
         .alias("comparison_status"),
     )
+
+
+# Size of the quantile sketches: ranks are off by about 0.1 percent, a tenth of what the report allows.
+SKETCH_SIZE = 4096
+PERCENTILE_WINDOWS = (1, 12)
+
+
+def repair_time_percentiles(performance: DataFrame, policy: DataFrame, as_of: AsOf | None = None) -> DataFrame:
+    """Median and 90th percentile of repair hours per category and priority, by month and over twelve months.
+
+    Orders are read once into a mergeable quantile sketch per month. Longer windows merge the sketches of their
+    months. The number of orders is exact, the percentiles' ranks are within one percent. The policy is the latest of each priority.
+    """
+    t = AsOf.of(as_of)
+    group = ["month_start_date", "category", "priority"]
+    monthly = (
+        performance.filter(F.col("resolution_hours").isNotNull())
+        .groupBy(month_start(F.to_date("valid_closed_at")).alias("month_start_date"), "category", "priority")
+        .agg(F.kll_sketch_agg_double("resolution_hours", F.lit(SKETCH_SIZE)).alias("_sketch"), F.count(F.lit(1)).alias("_n"))
+    )
+    # A month's sketch counts in every window that ends in it or up to eleven months later.
+    windows = F.explode(F.array(*[
+        F.struct(F.lit(length).alias("window_months"), F.lit(later).alias("later"))
+        for length in PERCENTILE_WINDOWS for later in range(length)
+    ])).alias("_window")
+    merged = (
+        monthly.select("*", windows)
+        .select(
+            F.add_months("month_start_date", F.col("_window.later")).alias("month_start_date"),
+            F.col("_window.window_months").alias("window_months"), "category", "priority", "_sketch", "_n",
+        )
+        .filter(F.col("month_start_date").isin(history_months(t)))
+        .groupBy(*group, "window_months")
+        .agg(F.kll_merge_agg_double("_sketch", F.lit(SKETCH_SIZE)).alias("_sketch"), F.sum("_n").alias("closed_count"))
+    )
+    targets = policy.groupBy("priority").agg(F.max_by("resolution_target_hours", "effective_from").alias("resolution_target_hours"))
+    return merged.join(F.broadcast(targets), "priority", "left").select(
+        "month_start_date", "window_months", "category", "priority", "closed_count",
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)).alias("median_hours"),
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(0.9)).alias("p90_hours"),
+        "resolution_target_hours",
+    )

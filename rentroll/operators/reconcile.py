@@ -164,3 +164,51 @@ def reconcile_payments(
         )
         .withColumn("reconciliation_as_of_date", t.as_of_col)
     )
+
+
+def apply_open_cash(payment_recon: DataFrame, debts: DataFrame) -> DataFrame:
+    """Proposed allocations of unapplied payments to unpaid charges, oldest first within each account.
+
+    Takes ``reconcile_payments`` and ``delinquency_aging``. Laid end to end, an account's payments and its debts each divide
+    the same line of money. Every stretch between two neighbouring ends of either kind belongs to one
+    payment and one debt, which is an allocation. So both are sorted into one line and the open payment and debt
+    are carried along it; nothing is joined and no balance is worked off in a loop.
+    """
+    account = ["property_id", "tenant_id"]
+    end = F.sum("_amount").over(
+        Window.partitionBy(*account).orderBy("_by_date", "_by_id", "_amount").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    money_in = payment_recon.filter(F.col("unapplied_amount") > 0).select(
+        *account, F.col("payment_date").alias("_by_date"), F.col("payment_id").alias("_by_id"), F.col("unapplied_amount").alias("_amount")
+    )
+    owed = debts.filter(F.col("outstanding_balance") > 0).select(
+        *account, F.col("due_date").alias("_by_date"), F.col("charge_id").alias("_by_id"), F.col("outstanding_balance").alias("_amount")
+    )
+    item = F.struct("_by_date", "_by_id", "_end")
+    none = F.lit(None)
+    line = money_in.withColumn("_end", end).select(*account, "_end", item.alias("_payment"), none.alias("_debt")).unionByName(
+        owed.withColumn("_end", end).select(*account, "_end", none.alias("_payment"), item.alias("_debt"))
+    )
+    # From the far end back, the last payment and debt seen are those that reach this far.
+    back = Window.partitionBy(*account).orderBy(F.desc("_end"), F.col("_payment").isNull())
+    so_far = back.rowsBetween(Window.unboundedPreceding, 0)
+    applied = (
+        line.select(
+            *account, "_end",
+            F.last("_payment", ignorenulls=True).over(so_far).alias("_payment"),
+            F.last("_debt", ignorenulls=True).over(so_far).alias("_debt"),
+            (F.col("_end") - F.coalesce(F.lead("_end").over(back), F.lit(0))).alias("_applied"),
+        )
+        .filter(F.col("_payment").isNotNull() & F.col("_debt").isNotNull() & (F.col("_applied") > 0))
+    )
+    return applied.select(
+        *account,
+        F.row_number().over(Window.partitionBy(*account).orderBy("_end")).alias("allocation_number"),
+        F.col("_payment._by_id").alias("payment_id"),
+        F.col("_payment._by_date").alias("payment_date"),
+        F.col("_debt._by_id").alias("charge_id"),
+        F.col("_debt._by_date").alias("due_date"),
+        money("_applied").alias("applied_amount"),
+        money(F.col("_payment._end") - F.col("_end")).alias("unapplied_after"),
+        money(F.col("_debt._end") - F.col("_end")).alias("outstanding_after"),
+    )

@@ -563,6 +563,73 @@ def rent_benchmark_comparison(spark, path, as_of=None, fiscal_year: int = 2026):
     )
 
 
+# Cash, rent and vacancies -----------------------------------------------------------------
+def apply_open_cash(spark, path, as_of=None):
+    """Proposed allocations of money that no charge has received to the tenant's oldest unpaid rent."""
+    return _p(spark, path, as_of).apply_open_cash
+
+
+def trace_control_breaks(spark, path, as_of=None):
+    """Properties and months in which rent or cash differs between the ledger and its subledger."""
+    return _p(spark, path, as_of).trace_control_breaks
+
+
+def potential_rent_to_cash(spark, path, as_of=None):
+    """How potential rent at market rates shrinks to cash, per property and month."""
+    return _p(spark, path, as_of).potential_rent_to_cash
+
+
+def portfolio_rollup(spark, path, as_of=None):
+    """Revenue, expense and budget from the whole portfolio down to property and account."""
+    return _p(spark, path, as_of).portfolio_rollup
+
+
+def vacancy_duration_curve(spark, path, as_of=None):
+    """Share of units still vacant after so many days, per market and class."""
+    return _p(spark, path, as_of).vacancy_duration_curve
+
+
+# Published tables -------------------------------------------------------------------------
+def repair_time_percentiles(spark, path, out_root: str | None = None, as_of=None):
+    """Median and slow repair times; publishes the service-level policy beside them as ``out_root/sla_policy``."""
+    from ..sources.sink import fresh_folder, publish
+
+    p = _p(spark, path, as_of)
+    publish(spark, p.dim_sla_policy, f"{out_root or fresh_folder(spark, 'rentroll-policy')}/sla_policy")
+    return p.repair_time_percentiles
+
+
+def portfolio_calendar(spark, path, out_root: str | None = None, as_of=None):
+    """The day calendar with each day's events, published as ``out_root/calendar``."""
+    from ..sources.sink import fresh_folder, publish
+
+    return publish(spark, _p(spark, path, as_of).portfolio_calendar, f"{out_root or fresh_folder(spark, 'rentroll-calendar')}/calendar")
+
+
+def refresh_monthly_reports(
+    spark, path, published_root: str | None = None, as_of=None, delivered_at: dt.datetime = dt.datetime(2026, 6, 1)
+):
+    """Publish the monthly reports as they were before ``delivered_at``, refresh them from the whole delivery and list
+    what changed. Only months that changed are written again."""
+    from ..sources.sink import fresh_folder
+    from .refresh import refresh_after_delivery
+
+    return refresh_after_delivery(spark, _p(spark, path, as_of), published_root or fresh_folder(spark, "rentroll-monthly"), delivered_at)
+
+
+def live_order_board(spark, path, board: str | None = None, as_of=None):
+    """Take in the status events as a stream and return the board of work orders after the last one.
+
+    The board lives below ``board``; a run that was stopped goes on from there."""
+    from ..sources.sink import fresh_folder
+    from ..streaming.order_board import order_status, read_event_stream, read_order_board, start_order_board
+
+    board, p = board or fresh_folder(spark, "rentroll-board"), _p(spark, path, as_of)
+    events = read_event_stream(spark, f"{path}/work_order_status_history*")
+    start_order_board(order_status(events, p.conform_work_orders, p.dim_sla_policy, p.t), board, once=True).awaitTermination()
+    return read_order_board(spark, board)
+
+
 # Dashboards, release gate and warehouse build -------------------------------------------
 def financial_dashboard(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
     """Financial dashboard panels for a property scope and date, as (panel, row_json)."""

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
-from ..operators import clean, conform, financial, leasing, maintenance, reconcile
+from ..operators import calendar, clean, conform, financial, leasing, maintenance, reconcile
 from ..sources.reader import LazySources, read_sources
 
 
@@ -137,6 +137,10 @@ class Portfolio:
     def reconcile_payments(self) -> DataFrame:
         return reconcile.reconcile_payments(self.clean_payments, self.conform_allocations, self.t)
 
+    @cached_property
+    def apply_open_cash(self) -> DataFrame:
+        return reconcile.apply_open_cash(self.reconcile_payments, self.delinquency_aging)
+
     # Financial -----------------------------------------------------------------------
     @cached_property
     def property_pnl_monthly(self) -> DataFrame:
@@ -144,6 +148,14 @@ class Portfolio:
             self.clean_gl_entries, self.clean_budgets, self.clean_properties, self.t
         )
 
+    @cached_property
+    def portfolio_rollup(self) -> DataFrame:
+        return financial.portfolio_rollup(self.clean_gl_entries, self.clean_budgets, self.clean_properties, self.t)
+
+    @cached_property
+    def trace_control_breaks(self) -> DataFrame:
+        return financial.trace_control_breaks(self.clean_gl_entries, self.clean_payments, self.conform_charges, self.t)
+
     @cached_property
     def expense_drivers(self) -> DataFrame:
         return financial.expense_drivers(
@@ -217,6 +229,24 @@ class Portfolio:
     def vacancy_episodes(self) -> DataFrame:
         return leasing.vacancy_episodes(self.clean_leases, self.clean_properties, self.t)
 
+    @cached_property
+    def vacancy_duration_curve(self) -> DataFrame:
+        return leasing.vacancy_duration_curve(
+            self.vacancy_episodes, self.clean_leases, self.clean_properties, self.dim_units, self.t
+        )
+
+    @cached_property
+    def potential_rent_to_cash(self) -> DataFrame:
+        return leasing.potential_rent_to_cash(
+            self.clean_properties, self.dim_units, self.clean_leases, self.collections_monthly, self.t
+        )
+
+    @cached_property
+    def portfolio_calendar(self) -> DataFrame:
+        return calendar.portfolio_calendar(
+            self.clean_leases, self.conform_charges, self.clean_payments, self.clean_work_orders, self.t
+        )
+
     @cached_property
     def expiration_exposure(self) -> DataFrame:
         return leasing.expiration_exposure(
@@ -312,6 +342,10 @@ class Portfolio:
     def cost_decomposition(self) -> DataFrame:
         return maintenance.cost_decomposition(self.work_order_performance, self.maintenance_monthly)
 
+    @cached_property
+    def repair_time_percentiles(self) -> DataFrame:
+        return maintenance.repair_time_percentiles(self.work_order_performance, self.dim_sla_policy, self.t)
+
     @cached_property
     def vendor_scorecard(self) -> DataFrame:
         return maintenance.vendor_scorecard(self.work_order_performance)

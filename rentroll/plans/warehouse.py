@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources import releases
 from ..sources.reader import read_sources, validate_source_schemas
-from ..sources.sink import fresh_folder, publish
+from ..sources.sink import publish
 from .portfolio import Portfolio
 from .release import ReleaseBlocked, release_checks, summarise
 
@@ -110,20 +111,32 @@ def build_portfolio_warehouse(spark: SparkSession, source_path: str, out_root: s
 def guarded_release(
     spark: SparkSession, source_path: str, published_root: str, as_of=None, block: bool = False
 ) -> DataFrame:
-    """Build all tables beside the published ones and replace those only if the checks allow it.
+    """Build all tables beside the published ones and replace those, all at once, only if the checks allow it.
 
-    Returns one row per check (see ``release.summarise``). A blocked release leaves every published
-    table as it is and, with ``block``, ends with ReleaseBlocked. A raw table without a declared column
-    stops the job before anything is published.
+    Readers find the published tables with ``published_portfolio`` or ``releases.published_table``. Returns one row per
+    check (see ``release.summarise``). A blocked or stopped release leaves every published table as it
+    is; with ``block``, a blocked one ends with ReleaseBlocked. A raw table without a declared column stops the job
+    before anything is published.
     """
-    candidate = fresh_folder(spark, "rentroll-candidate")
+    version = releases.new_version()
+    candidate = os.path.join(published_root, version)
     p, built = build_tables(spark, source_path, candidate, as_of)
     checks = summarise(release_checks(p, validate_source_schemas(spark, source_path)))
     summary = publish(spark, checks, os.path.join(candidate, "release", "release_checks"))
     if summary.where("not is_released").isEmpty():
-        for name, layer, _ in built:
-            publish(spark, getattr(p, name), os.path.join(published_root, layer, name), PARTITION_BY.get(name, ()))
+        tables = [(layer, name, getattr(p, name)) for name, layer, _ in built] + [("release", "release_checks", summary)]
+        releases.release(spark, published_root, [
+            releases.Entry(layer, name, None, f"{version}/{layer}/{name}", table.schema.json()) for layer, name, table in tables
+        ])
     elif block:
         stops = summary.where("is_blocking and violation_count > 0").orderBy("check_name").collect()
         raise ReleaseBlocked("release blocked by: " + ", ".join(r.check_name for r in stops))
     return summary
+
+
+def published_portfolio(spark: SparkSession, published_root: str, as_of=None) -> Portfolio:
+    """A portfolio over the tables of the latest release, all from the same one."""
+    p = Portfolio(spark, {}, as_of)
+    for entry in releases.published_entries(spark, published_root):
+        setattr(p, entry.table_name, releases.read_entries(spark, published_root, [entry]))
+    return p
