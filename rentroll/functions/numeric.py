@@ -58,3 +58,12 @@ def zero_money() -> Column:
 def sum_money(c: Column | str) -> Column:
     """Sum typed as decimal(18,2)."""
     return F.sum(col_or(c)).cast(MONEY)
+
+
+def largest_of(values: dict[str, Column], results: dict[str, Column]) -> Column:
+    """The result that belongs to the largest positive value, the first of equal ones; NULL if none is positive."""
+    entries = [
+        F.struct(values[name].alias("value"), F.lit(-place).alias("place"), results[name].alias("result"))
+        for place, name in enumerate(values)
+    ]
+    return F.array_max(F.filter(F.array(*entries), lambda entry: entry["value"] > 0))["result"]

@@ -514,8 +514,8 @@ def forecast_month_ends(t: AsOf) -> list[dt.date]:
 DEFAULT_RENEWAL_RATE = 0.75
 DEFAULT_VACANCY_DAYS = 30.0
 SCENARIO_METHOD = (
-    "Signed lease coverage plus the expected re-occupancy of unresolved expirations, from "
-    "historical renewal rates and vacancy durations."
+    "Units under a signed lease, plus the part of the open expirations that renews or is let again "
+    "by then at the property's past pace."
 )
 
 
@@ -760,8 +760,8 @@ def delinquency_migration(
     )
 
 
-EXPIRATION_ACTION = "Contact the tenant about renewal, or plan marketing of the unit."
-DELINQUENCY_ACTION = "Review the tenant ledger and start collection outreach."
+EXPIRATION_ACTION = "Ask the resident whether they will stay; if not, advertise the unit."
+DELINQUENCY_ACTION = "Check the account and agree with the tenant on how the arrears are paid."
 
 
 def leasing_action_queue(
@@ -784,11 +784,11 @@ def leasing_action_queue(
             "priority_tier"
         ),
         F.concat(
-            F.lit("Unmitigated expiration on "),
+            F.lit("No lease follows the one that ends on "),
             F.date_format("expiration_date", "yyyy-MM-dd"),
-            F.lit("; monthly rent "),
+            F.lit("; it pays "),
             F.format_number(rent, 2),
-            F.lit(")."),
+            F.lit(" a month."),
         ).alias("evidence"),
         F.lit(EXPIRATION_ACTION).alias("recommended_action"),
         t.as_of_col.alias("analytics_as_of_date"),
@@ -831,8 +831,8 @@ def leasing_action_queue(
 
 
 LEASING_CONTROL_LABELS = {
-    "ar_reconciliation": "Tenant receivable reconciliation",
-    "source_freshness": "Lease feed freshness",
+    "ar_reconciliation": "Tenant balances add up",
+    "source_freshness": "Leases are from the reporting date",
 }
 
 
@@ -848,8 +848,8 @@ def leasing_controls(receivables: DataFrame, leases: DataFrame, as_of: AsOf | No
         F.when(F.col("_bad") == 0, "pass").otherwise("fail").alias("check_status"),
         F.col("_n").cast("int").alias("check_value"),
         F.concat(
-            F.col("_n").cast("string"), F.lit(" balances checked; "),
-            F.col("_bad").cast("string"), F.lit(" unreconciled."),
+            F.col("_n").cast("string"), F.lit(" accounts, of which "),
+            F.col("_bad").cast("string"), F.lit(" do not add up."),
         ).alias("detail"),
         t.as_of_col.alias("analytics_as_of_date"),
     )
@@ -858,7 +858,7 @@ def leasing_controls(receivables: DataFrame, leases: DataFrame, as_of: AsOf | No
         F.lit(LEASING_CONTROL_LABELS["source_freshness"]).alias("check_label"),
         F.when(F.to_date("_loaded") == t.as_of_col, "pass").otherwise("warning").alias("check_status"),
         F.lit(1).alias("check_value"),
-        F.concat_ws("", F.lit("Latest lease load at "), F.col("_loaded").cast("string"), F.lit(".")).alias(
+        F.concat_ws("", F.lit("The newest lease row came in at "), F.col("_loaded").cast("string"), F.lit(".")).alias(
             "detail"
         ),
         t.as_of_col.alias("analytics_as_of_date"),

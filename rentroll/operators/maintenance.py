@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import AsOf, end_of_day, epoch_seconds, month_start
-from ..functions.numeric import money, round_to, safe_div, zero_money
+from ..functions.numeric import largest_of, money, round_to, safe_div, zero_money
 from .conform import SLA_TARGETS
 
 PROPERTY_ATTRS = ["property_id", "property_name", "market_id", "property_class"]
@@ -501,13 +501,10 @@ def cost_decomposition(
         "*", volume.alias("_vol"), mix.alias("_mix"), unit.alias("_unit"),
     )
     change = F.col("total_maintenance_cost") - F.col("prior_total_maintenance_cost")
-    av, am, au = (F.abs(F.coalesce(F.col(c), F.lit(0.0))) for c in ("_vol", "_mix", "_unit"))
-    driver = (
-        F.when(F.col("prior_total_maintenance_cost").isNull(), "no_prior_period")
-        .when(av >= F.greatest(am, au), "volume")
-        .when(am >= au, "severity_mix")
-        .otherwise("cost_per_order")
-    )
+    sizes = {name: F.abs(F.col(c)) for name, c in (("volume", "_vol"), ("severity_mix", "_mix"), ("cost_per_order", "_unit"))}
+    # Where no effect has a size, the first one stands for all.
+    largest = F.coalesce(largest_of(sizes, {name: F.lit(name) for name in sizes}), F.lit(next(iter(sizes))))
+    driver = F.when(F.col("prior_total_maintenance_cost").isNotNull(), largest).otherwise("no_prior_period")
     residual = (
         change.cast("double")
         - F.coalesce(F.col("_vol"), F.lit(0.0))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.dates import AsOf
-from ..operators import clean, conform, leasing, quality, reports
+from ..operators import clean, conform, financial, leasing, quality, reports
 from ..sources import reader
 from ..sources.schemas import KEY_COLUMNS
 from .portfolio import Portfolio
@@ -85,9 +85,9 @@ def clean_allocations(spark, path, as_of=None):
     return _p(spark, path, as_of).clean_allocations
 
 
-def clean_gl_entries(spark, path, as_of=None):
-    """Valid ledger lines outside the excluded post-sale adjustment journals."""
-    return _p(spark, path, as_of).clean_gl_entries
+def clean_gl_entries(spark, path, as_of=None, excluded_journals: Sequence[str] | None = None):
+    """Valid ledger lines outside the excluded journals, by default the adjustments booked after a sale."""
+    return Portfolio.from_path(spark, path, as_of, excluded_journals=excluded_journals).clean_gl_entries
 
 
 def clean_budgets(spark, path, as_of=None):
@@ -162,9 +162,9 @@ def collections_monthly(spark, path, as_of=None):
     return _p(spark, path, as_of).collections_monthly
 
 
-def peer_performance(spark, path, as_of=None):
-    """NOI and revenue per unit against the leave-one-out average of market-and-class peers."""
-    return _p(spark, path, as_of).peer_performance
+def peer_performance(spark, path, as_of=None, min_cohort: int = 3):
+    """NOI and revenue per unit against the leave-one-out average of market-and-class peers, in cohorts of a least size."""
+    return financial.peer_performance(_p(spark, path, as_of).property_pnl_monthly, min_cohort)
 
 
 def portfolio_contribution(spark, path, as_of=None):
@@ -174,7 +174,7 @@ def portfolio_contribution(spark, path, as_of=None):
 
 def financial_review_queue(spark, path, as_of=None):
     """Properties of the latest month ranked by a weighted shortfall score, with an action."""
-    return _p(spark, path, as_of).financial_review_queue
+    return _p(spark, path, as_of).share("property_pnl_monthly").financial_review_queue
 
 
 def ledger_drillthrough(spark, path, as_of=None):
@@ -184,7 +184,7 @@ def ledger_drillthrough(spark, path, as_of=None):
 
 def financial_controls(spark, path, as_of=None):
     """Eight cross-ledger tie-out controls."""
-    return _p(spark, path, as_of).financial_controls
+    return _p(spark, path, as_of).share("conform_charges", "conform_allocations").financial_controls
 
 
 # Leasing --------------------------------------------------------------------------------
@@ -403,9 +403,11 @@ def active_properties(spark, path, date: dt.date | None = None, as_of=None):
     return reports.active_properties(_p(spark, path, as_of).clean_properties, _day(date, as_of))
 
 
-def scope_latest_month(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
-    """NOI rows of the latest month on or before the date for the chosen properties."""
-    return reports.scope_latest_month(_p(spark, path, as_of).property_pnl_monthly, property_ids, _day(date, as_of))
+def scope_latest_month(
+    spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None, report: str = "property_pnl_monthly"
+):
+    """NOI rows of the latest month on or before the date for the chosen properties, from any monthly report with an NOI."""
+    return reports.scope_latest_month(getattr(_p(spark, path, as_of), report), property_ids, _day(date, as_of))
 
 
 def financial_kpis(spark, path, property_ids: Sequence[str] = (), date: dt.date | None = None, as_of=None):
@@ -656,7 +658,8 @@ def run_release_checks(spark, path, as_of=None):
     """One row per release check and, on every row, whether the reports may go out."""
     from .release import release_checks, summarise
 
-    return summarise(release_checks(_p(spark, path, as_of), reader.validate_source_schemas(spark, path)))
+    p = _p(spark, path, as_of).share("conform_charges", "conform_allocations", "property_pnl_monthly")
+    return summarise(release_checks(p, reader.validate_source_schemas(spark, path)))
 
 
 def guarded_release(spark, path, published_root: str | None = None, as_of=None, block: bool = False):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.dates import AsOf
 from ..operators import calendar, clean, conform, financial, leasing, maintenance, reconcile
 from ..sources.reader import LazySources, read_sources
+from ..sources.sink import fresh_folder, publish
 
 
 class Portfolio:
@@ -38,6 +39,16 @@ class Portfolio:
         raw = LazySources(spark, path) if lazy else read_sources(spark, path)
         return cls(spark, raw, as_of, **kw)
 
+    def share(self, *names: str) -> "Portfolio":
+        """Work out the named intermediates now, once, for a report that reads them several times.
+
+        They are written below the shared checkpoint folder and read back, so later steps scan only the columns they
+        need and a lost executor does not set the job back to the raw tables.
+        """
+        for name in names:
+            setattr(self, name, publish(self.spark, getattr(self, name), fresh_folder(self.spark, f"rentroll-{name}")))
+        return self
+
     # Cleaning ------------------------------------------------------------------------
     @cached_property
     def clean_properties(self) -> DataFrame:
