@@ -7,8 +7,6 @@ numpy by backpropagation through time on a bounded, balanced sample of labelled
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,8 +20,6 @@ BATCH = 256
 RATE = 0.02
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 class ByteTagger:
     """The network. ``forward`` and ``backward`` each hold input, recurrent and output weights."""
@@ -132,7 +128,7 @@ class ByteTagger:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and probability of each text; ``und`` and 0 without a letter."""
-        raw = [t.encode("utf-8", "replace") if t and _LETTER.search(t) else b"" for t in texts]
+        raw = [t.encode("utf-8", "replace") if t and any(map(str.isalpha, t)) else b"" for t in texts]
         sizes = np.array([len(r) for r in raw], np.int64)
         spans = -(-sizes // WINDOW)
         found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)

@@ -5,9 +5,11 @@ balancing takes the ones closest to 1 in relative entropy, which are exponential
 ``rate = exp(a * ln(1 + size))``, at most ``LIMIT``, with one coefficient per source. The tilt is mild in
 the size, so a source that has to shrink gives up more of its very long documents than of its
 short ones. The coefficients solve a convex dual problem: Newton steps, kept inside a bracket,
-run for all sources side by side over a histogram of sizes. The rates are rounded to whole
-copies from the largest documents to the smallest, each size making up for what the larger ones
-took too much or too little, so that the words taken end close to the target.
+run for all sources side by side over a histogram of sizes.
+
+The rates are rounded to whole copies along running sums from the largest size to the smallest: a size gets what the rounded
+sum gains with it. The sum is never off by more than half a document, so the words taken stay within half of the
+largest document from the target.
 """
 
 from __future__ import annotations
@@ -22,22 +24,9 @@ WEIGHTS = (5, 2, 1)
 MAX_STEPS = 60
 TOLERANCE = 1e-7
 
-
-# Copies per document for each size of a source, from the largest size to the smallest. ``ahead`` is what
-# the expected words are ahead of those taken; each size takes the whole copies that bring it closest to 0.
-_ROUNDED = """
-aggregate(
-  cells,
-  struct(0D as ahead, cast(array() as array<struct<size: bigint, each: double>>) as sizes),
-  (s, c) -> element_at(transform(
-    array(greatest(0D, least({limit}D * c.n, round(s.ahead / c.size + c.n * c.rate)))),
-    k -> struct(
-      s.ahead + (c.n * c.rate - k) * c.size as ahead,
-      concat(s.sizes, array(struct(c.size as size, k / c.n as each))) as sizes
-    )
-  ), 1)
-).sizes
-"""
+# Up to so many documents of one source and size, exactly the planned number gets an extra copy; beyond, each one
+# by chance, which averages out.
+COUNTED = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -115,30 +104,39 @@ def mix_sources(
 
     ``copies`` (0 to ``limit``) says how often the mix takes the document. Documents without words
     are taken once and count nothing. Null is a source of its own. Rows of the same source and
-    size are interchangeable; a hash of the id decides which of them get the extra copy, so
+    size are interchangeable; those with the smallest hashes of the id get an extra copy, so
     reruns agree and rows that repeat an id share one fate. An empty table gives an empty
     result; input columns that carry a result's name are replaced.
     """
     results = ("size", "source_size", "target", "copies")
     columns = [c for c in docs.columns if c not in results]
-    sized = docs.select(*columns, word_count(F.col(text_col)).alias("size"))
-    histogram = (
-        sized.groupBy(F.col(source_col).alias("source"), "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    )
+    size, draw = word_count(F.col(text_col)), F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sized = docs.select(*columns, size.alias("size"), draw.alias("__draw"))
+    drawn = docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw")).checkpoint()
+    histogram = drawn.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = histogram.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
     targets = source_targets(totals, weights, limit).checkpoint()
     tilts = _tilts(histogram, targets, limit)
 
     rate = F.least(F.exp(F.coalesce("tilt", F.lit(0.0)) * F.log1p(F.col("size").cast("double"))), F.lit(float(limit)))
-    rated = histogram.where("size > 0").join(tilts, F.col("source").eqNullSafe(F.col("s"))).withColumn("rate", rate)
-    rounded = (
-        rated.groupBy("source")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "n", "rate")), asc=False).alias("cells"))
-        .withColumn("cell", F.explode(F.expr(_ROUNDED.format(limit=limit))))
+    rated = histogram.where("size > 0").join(tilts, F.col("source").eqNullSafe(F.col("s")))
+    larger = Window.partitionBy("source").orderBy(F.desc("size"))
+    so_far = F.round(F.sum(F.col("n") * rate).over(larger.rowsBetween(Window.unboundedPreceding, 0)))
+    planned = rated.withColumn("sum", so_far).withColumn("copies", F.col("sum") - F.coalesce(F.lag("sum").over(larger), F.lit(0.0)))
+    plan = planned.select(
+        "source", "size", "n", F.floor(F.col("copies") / F.col("n")).alias("whole"), (F.col("copies") % F.col("n")).cast("int").alias("extra")
+    ).checkpoint()
+    few = plan.where((F.col("n") <= COUNTED) & (F.col("extra") > 0)).select(F.col("source").alias("s"), F.col("size").alias("z"), "extra")
+    last = (
+        drawn.join(few, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
+        .groupBy("s", "z", "extra").agg(F.sort_array(F.collect_list("draw")).alias("draws"))
+        .select("s", "z", F.element_at("draws", F.col("extra")).alias("last"))
+    )
+    plan = plan.join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")), "left").select(
+        F.col("source").alias("__source"), F.col("size").alias("__size"), F.col("whole").alias("__whole"),
+        F.coalesce("last", F.when(F.col("extra") > 0, F.col("extra") / F.col("n")), F.lit(-1.0)).alias("__last"),
     )
-    plan = rounded.select(F.col("source").alias("__source"), F.col("cell.size").alias("__size"), "cell.each")
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.floor("each") + (draw < F.col("each") % 1).cast("long"))
+    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("__whole") + (F.col("__draw") <= F.col("__last")).cast("long"))
     joined = sized.join(
         plan, F.col(source_col).eqNullSafe(F.col("__source")) & (F.col("size") == F.col("__size")), "left"
     ).join(targets.select(F.col("source").alias("__of"), "source_size", "target"), F.col(source_col).eqNullSafe(F.col("__of")))

@@ -18,10 +18,12 @@ first common shingle comes late have too few left to link: no pair is formed the
 documents that have only a frequent passage in common.
 
 *Verify.* Equal sets are one class from the start. Within a group of equal words every class is
-first compared with the smallest one only; the components that this yields leave few pairs to
-compare: those in one group but not yet in one component. Parity bits, whose Hamming distance is
-another lower bound of the symmetric difference, rule most false pairs out; the others are decided by
-an exact count of common shingles.
+first compared with one of them only. What is left are classes that share a word with one of another component. Large
+families of copies that were edited too much to link would make very many pairs here, so these classes alone, a few
+percent of all, are joined once more on their shingles: each on its rarest quarter. Linked sets always have one of
+these in common, while the edits that keep a family apart are rare shingles that no other set has. Parity bits,
+whose Hamming distance is another lower bound of the symmetric difference, rule most false pairs out; the others
+are decided by an exact count of common shingles.
 """
 
 from __future__ import annotations
@@ -69,10 +71,9 @@ def _keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-_SKETCH = T.StructType(
-    [T.StructField(name, T.LongType()) for name in ("n", "x", "s")]
-    + [T.StructField("bits", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
-)
+_CLASS = [T.StructField(name, T.LongType()) for name in ("n", "x", "s")]
+_SKETCH = T.StructType([*_CLASS, T.StructField("bits", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))])
+_SHINGLES = T.StructType([*_CLASS, T.StructField("shingles", T.ArrayType(T.LongType()))])
 
 
 def _bits(shingles: np.ndarray) -> bytes:
@@ -96,29 +97,31 @@ def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+def _class(h: np.ndarray) -> tuple[int, int, int]:
+    """Size, XOR and a mixed sum of a set: equal for equal sets, and for others but by a chance of 2^-128."""
+    if not len(h):
+        return 0, 0, 0
+    total = mix(h ^ np.uint64(0x5555555555555555)).sum()
+    return len(h), int(np.bitwise_xor.reduce(h).view(np.int64)), int(total.view(np.int64))
+
+
 @F.pandas_udf(_SKETCH)
 def _sketch(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        h = shingle_set(text)
-        exclusive = int(np.bitwise_xor.reduce(h).view(np.int64)) if len(h) else 0
-        total = int(mix(h ^ np.uint64(0x5555555555555555)).sum().view(np.int64)) if len(h) else 0
-        rows.append((len(h), exclusive, total, _bits(h) if len(h) else b"", _keys(h) if len(h) else []))
+    sets = map(shingle_set, texts)
+    rows = [(*_class(h), _bits(h) if len(h) else b"", _keys(h) if len(h) else []) for h in sets]
     return pd.DataFrame(rows, columns=_SKETCH.names)
 
 
-@F.pandas_udf(T.BinaryType())
-def _shingle_bytes(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: shingle_set(t).tobytes())
+@F.pandas_udf(_SHINGLES)
+def _shingles(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(*_class(h), h.view(np.int64)) for h in map(shingle_set, texts)], columns=_SHINGLES.names)
 
 
 @F.pandas_udf(T.BooleanType())
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
     for x, y in zip(a, b):
-        p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        if len(p) > len(q):
-            p, q = q, p
+        p, q = sorted((x.view(np.uint64), y.view(np.uint64)), key=len)
         common = int((q[np.minimum(np.searchsorted(q, p), len(q) - 1)] == p).sum())
         out.append(100 * common >= PERCENT * (len(p) + len(q) - common))
     return pd.Series(out, dtype=bool)
@@ -134,20 +137,43 @@ def _verify(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame
     return both.where(_linked("p", "q")).select("a", "b")
 
 
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """``shingle, rep, n, c, left, lo``: of each set, the rarest quarter of shingles, those that linked sets must share.
+
+    ``sets`` has ``rep, n, c, shingles``; only shingles that several components ``c`` have, the smallest of them ``lo``, are
+    returned. ``left`` counts a set's shingles from this one on.
+    """
+    each = sets.select("rep", "n", "c", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi")
+    own = Window.partitionBy("rep")
+    ranked = (
+        each.join(shared.drop("hi"), "shingle")
+        .withColumn("held", F.count(F.lit(1)).over(own))
+        .withColumn("place", F.row_number().over(own.orderBy("df", "shingle")))
+    )
+    # Shingles of one component alone come first in the order of rarity.
+    first = ranked.where(f"n - held + place <= n - ceil(n * {PERCENT} / 100) + 1")
+    return first.select("shingle", "rep", "n", "c", "lo", F.expr("held - place + 1").alias("left"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_shingles, component_id)`` per input row.
+    """``(id, n_shingles, component_id, kept, text_hash)`` per input row.
 
-    ``component_id`` is the smallest id that a document reaches over links, itself included. A
-    text without words, an empty or a null one has no shingles and links with nothing; a text of
+    ``component_id`` is the smallest id that a document reaches over links, itself included. Exactly one row of every
+    component is ``kept``, one with that id; ``text_hash`` (xxhash64, a null text as empty) tells rows that repeat an id
+    apart. A text without words, an empty or a null one has no shingles and links with nothing; a text of
     fewer than five words is one shingle. Rows that repeat an id are judged by their own texts.
     Rows with a null id are left out; an empty table gives an empty result. Other columns are
     ignored.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("t"))
-    sketched = texts.select("id", _sketch("t").alias("k")).select("id", "k.*").checkpoint()
+    # The checkpoint fixes the row numbers. A class of equal sets is named by the row of its smallest id.
+    tagged = texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("at"), F.xxhash64(F.coalesce("t", F.lit(""))).alias("text_hash"), _sketch("t").alias("k"))
+    sketched = tagged.select("at", "text_hash", "k.*").checkpoint()
     kinds = (
         sketched.where("n > 0").groupBy("n", "x", "s")
-        .agg(F.min("id").alias("rep"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
+        .agg(F.min("at").alias("at"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
+        .withColumn("rep", F.col("at.row"))
     )
     sketches = kinds.select("rep", "n", "bits")
     keyed = kinds.select("rep", F.explode("keys").alias("key"))
@@ -167,12 +193,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """)).select("key", "rep", "n", F.when(F.col("kind") == _SINGLE, F.expr("held - place + 1")).otherwise(F.col("n")).alias("left"))
     hits = hits.checkpoint()
 
-    involved = hits.select(F.col("rep").alias("id")).distinct().checkpoint()
+    involved = kinds.select("rep", F.col("at.id").alias("id"), "n", "x", "s").join(hits.select("rep").distinct(), "rep", "left_semi").checkpoint()
     if involved.count() <= BROADCAST_ROWS:
         involved = F.broadcast(involved)
     sets = (
-        texts.join(involved, "id", "left_semi").select(F.col("id").alias("rep"), _shingle_bytes("t").alias("shingles"))
-        .checkpoint()
+        texts.join(involved, "id").select("rep", F.struct("n", "x", "s").alias("class"), _shingles("t").alias("k"))
+        # Rows that repeat an id have other texts too.
+        .where("class = struct(k.n, k.x, k.s)").select("rep", "k.n", "k.shingles").dropDuplicates(["rep"]).checkpoint()
     )
     # ``left`` counts the shingles from the key on: at the first common key it bounds what two sets share.
     fits = F.expr(f"{100 + PERCENT} * least(left, left2) >= {PERCENT} * (n + m)")
@@ -194,20 +221,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         placed.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.max(early).alias("early"))
         .where("lo < hi and early").select("key")
     )
-    rest = placed.join(open_keys, "key").checkpoint()
-    smaller = rest.where(early).select(
-        "key", F.col("rep").alias("rep2"), F.col("n").alias("m"), F.col("left").alias("left2"), F.col("c").alias("d")
+    unsettled = placed.join(open_keys, "key", "left_semi").select("rep", "c").distinct()
+    rest = _rarest_shingles(sets.join(unsettled, "rep")).checkpoint()
+    # Of two components at least one is not the smallest, so members of that one never meet each other.
+    others = rest.where("c <> lo").select(
+        "shingle", F.col("rep").alias("rep2"), F.col("n").alias("m"), F.col("left").alias("left2"), F.col("c").alias("d")
     )
-    pairs = rest.join(smaller, "key").where(F.expr("c <> d and (m < n or m = n and rep2 < rep)") & fits).select(
+    pairs = rest.join(others, "shingle").where(F.expr("c <> d and (c = lo or rep < rep2)") & fits).select(
         F.greatest("rep", "rep2").alias("a"), F.least("rep", "rep2").alias("b")
     )
     missing = _verify(pairs.distinct().join(stars, ["a", "b"], "left_anti"), sketches, sets).checkpoint()
     if not missing.isEmpty():
         grouped = connected_components(links.unionAll(missing))
 
-    members = sketched.select("id", "n", "x", "s").join(kinds.select("n", "x", "s", "rep"), ["n", "x", "s"], "left")
-    placed = members.join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
-    return placed.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component", "rep", "id").alias("component_id"),
+    grouped = grouped.withColumnRenamed("node", "rep")
+    smallest = grouped.join(kinds.select("rep", "at"), "rep").groupBy("component").agg(F.min("at").alias("least"))
+    named = kinds.select("n", "x", "s", "rep", "at").join(grouped.join(smallest, "component"), "rep", "left")
+    named = named.select("n", "x", "s", F.coalesce("least", "at").alias("least"))
+    members = sketched.select("at", "text_hash", "n", "x", "s").join(named, ["n", "x", "s"], "left")
+    least = F.coalesce("least", "at")
+    return members.select(
+        F.col("at.id").alias(id_col), F.col("n").alias("n_shingles"), least["id"].alias("component_id"),
+        (F.col("at") == least).alias("kept"), "text_hash",
     )
