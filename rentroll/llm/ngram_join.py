@@ -28,6 +28,8 @@ are decided by an exact count of common shingles.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -44,6 +46,7 @@ BLOCK = 4.0
 BLOCKS_USED = 57
 FREQUENT = 3
 BROADCAST_ROWS = 1_000_000
+ROWS_HELD = 500_000
 _SINGLE = 2
 
 
@@ -73,7 +76,6 @@ def _keys(shingles: np.ndarray) -> np.ndarray:
 
 _CLASS = [T.StructField(name, T.LongType()) for name in ("n", "x", "s")]
 _SKETCH = T.StructType([*_CLASS, T.StructField("bits", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))])
-_SHINGLES = T.StructType([*_CLASS, T.StructField("shingles", T.ArrayType(T.LongType()))])
 
 
 def _bits(shingles: np.ndarray) -> bytes:
@@ -112,16 +114,36 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=_SKETCH.names)
 
 
-@F.pandas_udf(_SHINGLES)
-def _shingles(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(*_class(h), h.view(np.int64)) for h in map(shingle_set, texts)], columns=_SHINGLES.names)
+def _shingle_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The shingles of each text that belongs to the class beside it; few at a time, as they take more room than the text."""
+    for frame in frames:
+        rows, held = [], 0
+        for rep, n, x, s, text in frame.itertuples(index=False):
+            h = shingle_set(text)
+            # Rows that repeat an id have other texts too.
+            if _class(h) == (n, x, s):
+                rows.append((rep, n, h.tobytes()))
+                held += n
+            if held >= ROWS_HELD:
+                yield pd.DataFrame(rows, columns=["rep", "n", "shingles"])
+                rows, held = [], 0
+        yield pd.DataFrame(rows, columns=["rep", "n", "shingles"])
+
+
+def _explode_shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        step = max(1, ROWS_HELD // int(frame["n"].max())) if len(frame) else 1
+        for at in range(0, len(frame), step):
+            part = frame.iloc[at : at + step]
+            each = part.loc[part.index.repeat(part["n"]), ["rep", "n", "c"]]
+            yield each.assign(shingle=np.frombuffer(b"".join(part["shingles"]), np.int64))
 
 
 @F.pandas_udf(T.BooleanType())
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
     for x, y in zip(a, b):
-        p, q = sorted((x.view(np.uint64), y.view(np.uint64)), key=len)
+        p, q = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
         common = int((q[np.minimum(np.searchsorted(q, p), len(q) - 1)] == p).sum())
         out.append(100 * common >= PERCENT * (len(p) + len(q) - common))
     return pd.Series(out, dtype=bool)
@@ -143,7 +165,7 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
     ``sets`` has ``rep, n, c, shingles``; only shingles that several components ``c`` have, the smallest of them ``lo``, are
     returned. ``left`` counts a set's shingles from this one on.
     """
-    each = sets.select("rep", "n", "c", F.explode("shingles").alias("shingle"))
+    each = sets.select("rep", "n", "c", "shingles").mapInPandas(_explode_shingles, "rep long, n long, c long, shingle long")
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi")
     own = Window.partitionBy("rep")
     ranked = (
@@ -197,9 +219,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if involved.count() <= BROADCAST_ROWS:
         involved = F.broadcast(involved)
     sets = (
-        texts.join(involved, "id").select("rep", F.struct("n", "x", "s").alias("class"), _shingles("t").alias("k"))
-        # Rows that repeat an id have other texts too.
-        .where("class = struct(k.n, k.x, k.s)").select("rep", "k.n", "k.shingles").dropDuplicates(["rep"]).checkpoint()
+        texts.join(involved, "id").select("rep", "n", "x", "s", "t")
+        .mapInPandas(_shingle_sets, "rep long, n long, shingles binary").dropDuplicates(["rep"]).checkpoint()
     )
     # ``left`` counts the shingles from the key on: at the first common key it bounds what two sets share.
     fits = F.expr(f"{100 + PERCENT} * least(left, left2) >= {PERCENT} * (n + m)")
