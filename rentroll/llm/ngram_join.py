@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 
 from rentroll.functions.components import connected_components
 from rentroll.llm.shingles import mix, shingle_set
+from rentroll.sources.sink import short_lived_shuffles
 
 PERCENT = 75
 RATIO = 4 / 3
@@ -165,7 +166,7 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
     ``sets`` has ``rep, n, c, shingles``; only shingles that several components ``c`` have, the smallest of them ``lo``, are
     returned. ``left`` counts a set's shingles from this one on.
     """
-    each = sets.select("rep", "n", "c", "shingles").mapInPandas(_explode_shingles, "rep long, n long, c long, shingle long")
+    each = sets.select("rep", "n", "c", "shingles").mapInPandas(_explode_shingles, "rep long, n int, c long, shingle long")
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi")
     own = Window.partitionBy("rep")
     ranked = (
@@ -189,6 +190,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("t"))
+    with short_lived_shuffles(docs.sparkSession):
+        return _components(texts).withColumnRenamed("id", id_col)
+
+
+def _components(texts: DataFrame) -> DataFrame:
+    """The result of ``near_duplicates`` for texts ``id, t``."""
     # The checkpoint fixes the row numbers. A class of equal sets is named by the row of its smallest id.
     tagged = texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("at"), F.xxhash64(F.coalesce("t", F.lit(""))).alias("text_hash"), _sketch("t").alias("k"))
     sketched = tagged.select("at", "text_hash", "k.*").checkpoint()
@@ -197,7 +204,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("at").alias("at"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
         .withColumn("rep", F.col("at.row"))
     )
-    sketches = kinds.select("rep", "n", "bits")
     keyed = kinds.select("rep", F.explode("keys").alias("key"))
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = keyed.join(counts, "key")
@@ -215,8 +221,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """)).select("key", "rep", "n", F.when(F.col("kind") == _SINGLE, F.expr("held - place + 1")).otherwise(F.col("n")).alias("left"))
     hits = hits.checkpoint()
 
-    involved = kinds.select("rep", F.col("at.id").alias("id"), "n", "x", "s").join(hits.select("rep").distinct(), "rep", "left_semi").checkpoint()
-    if involved.count() <= BROADCAST_ROWS:
+    sketches = kinds.select("rep", "at", "n", "x", "s", "bits").join(hits.select("rep").distinct(), "rep", "left_semi").checkpoint()
+    involved = sketches.select("rep", F.col("at.id").alias("id"), "n", "x", "s")
+    if sketches.count() <= BROADCAST_ROWS:
         involved = F.broadcast(involved)
     sets = (
         texts.join(involved, "id").select("rep", "n", "x", "s", "t")
@@ -256,12 +263,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         grouped = connected_components(links.unionAll(missing))
 
     grouped = grouped.withColumnRenamed("node", "rep")
-    smallest = grouped.join(kinds.select("rep", "at"), "rep").groupBy("component").agg(F.min("at").alias("least"))
+    smallest = grouped.join(sketches.select("rep", "at"), "rep").groupBy("component").agg(F.min("at").alias("least"))
     named = kinds.select("n", "x", "s", "rep", "at").join(grouped.join(smallest, "component"), "rep", "left")
     named = named.select("n", "x", "s", F.coalesce("least", "at").alias("least"))
     members = sketched.select("at", "text_hash", "n", "x", "s").join(named, ["n", "x", "s"], "left")
     least = F.coalesce("least", "at")
     return members.select(
-        F.col("at.id").alias(id_col), F.col("n").alias("n_shingles"), least["id"].alias("component_id"),
+        "at.id", F.col("n").alias("n_shingles"), least["id"].alias("component_id"),
         (F.col("at") == least).alias("kept"), "text_hash",
     )
