@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,27 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return os.path.join(shared_root(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark removes the shuffle files of a step when the step has ended.
+
+    For jobs of many checkpointed steps: none reads the shuffles of an earlier one, which would otherwise stay on disk
+    until the driver collects its garbage.
+    """
+    before = spark.conf.get(_REMOVE_SHUFFLES, None)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(_REMOVE_SHUFFLES, before)
+
+
 def publish(
     spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
