@@ -16,7 +16,7 @@ from rentroll.llm.packing import pack_documents
 from rentroll.llm.pii import personal_data
 from rentroll.llm.pivot_search import nearest_vectors
 from rentroll.llm.token_counts import count_tokens
-from rentroll.llm.toxicity import learn_grammar, score_toxicity
+from rentroll.llm.toxicity import learn_grammar, sample_labelled, score_toxicity
 from rentroll.llm.url_rules import judge_urls, rule_table
 
 URL_RULES = [
@@ -52,7 +52,7 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a third of the labels is held out for evaluation."""
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
     labels = _table(spark, folder, "labels").where(_fold(3) != 1).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    grammar = learn_grammar(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    grammar = learn_grammar(sample_labelled(docs.where(~F.col("held_out")), labels))
     return score_toxicity(docs, grammar).select("doc_id", "held_out", "score", "predicted")
 
 

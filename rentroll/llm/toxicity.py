@@ -28,7 +28,14 @@ LEAST_ODDS = 8.0
 THRESHOLD = 0.7
 
 # Function words of English, French, German and Spanish that steer the paths.
-THREATS = frozenset("kill hurt destroy beat burn crush shoot stab tuer frapper töten schlagen matar golpear".split())
+# Threats are verbs, given by stem, with the endings of their language.
+_VERBS = [
+    ("kill hurt destroy beat burn crush shoot stab stabb", "- s es ed en ing"),
+    ("tu frapp", "er e es ez ent é erai era"),
+    ("töt schlag", "en e et t te ten"),
+    ("mat golpe", "ar o a as an é aré ará ando"),
+]
+THREATS = frozenset(stem + end.strip("-") for stems, ends in _VERBS for stem in stems.split() for end in ends.split())
 TARGETS = frozenset(
     "you your yours yourself he she they them him tu vous toi ton votre elle ils du dich dein ihr euch sie tú usted ustedes ellos".split()
 )
@@ -37,7 +44,13 @@ REPORTS = frozenset(
     "said says wrote quoted claimed called reported dit écrit selon sagte schrieb laut dijo escribió según".split()
 )
 
+_STEERING = {word: tag for tag, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for word in words}
+
 PATHS = ("plain", "aimed", "negated", "reported")
+# Weights expected before learning (intercept, then the paths), and how firmly. What is negated or reported says
+# little about the writer, and few labelled documents show it, so these paths keep close to a low weight.
+EXPECTED = (0.0, 3.0, 3.5, 0.5, 0.5)
+FIRMNESS = (0.05, 0.05, 0.05, 20.0, 20.0)
 # The second transducer: (state, tag) -> state; insults and threats are weighed in the state reached.
 _MOVES = {
     ("plain", "target"): "aimed", ("plain", "negation"): "negated", ("plain", "report"): "reported",
@@ -68,13 +81,13 @@ class ClauseGrammar:
         return max(found)
 
     def _tag(self, word: str) -> tuple[str, float]:
+        # A word that steers the path is never an insult itself, however often it stands beside one.
+        if word in _STEERING:
+            return _STEERING[word], 1.0
         weight = self._insult(word)
         if weight:
             return "insult", weight
-        for tag, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
-            if word in words:
-                return tag, 1.0
-        return "other", 0.0
+        return ("threat", 1.0) if word in THREATS else ("other", 0.0)
 
     def paths(self, text: str | None) -> np.ndarray:
         """Summed weights of the matched clauses by path, on a logarithmic scale."""
@@ -99,11 +112,11 @@ class ClauseGrammar:
         x = float(self.weights[0] + self.weights[1:] @ self.paths(text))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
-    def fit(self, paths: np.ndarray, toxic: np.ndarray, penalty: float = 0.05) -> None:
+    def fit(self, paths: np.ndarray, toxic: np.ndarray) -> None:
         """Penalised logistic regression of the path weights by Newton steps."""
         x = np.column_stack([np.ones(len(paths)), paths])
-        w, prior = np.zeros(x.shape[1]), np.array([0.0, 3.0, 3.0, 3.0, 3.0])
-        ridge = penalty * np.eye(x.shape[1])
+        w, prior = np.zeros(x.shape[1]), np.array(EXPECTED)
+        ridge = np.diag(FIRMNESS)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ (w - prior))
@@ -113,6 +126,26 @@ class ClauseGrammar:
         self.weights = w
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``text, toxic`` for about ``SAMPLE`` distinct texts of ``docs`` that ``labels (id, toxic)`` covers.
+
+    Ids and hashes of the texts are joined with the labels and sampled first; only the texts that were picked are carried on.
+    Where equal texts have different labels, each label counts. Null texts and labels are passed over.
+    """
+    text_hash = F.xxhash64(text_col).alias("hash")
+    known = labels.where("toxic is not null").select(F.col(id_col).alias("id"), (F.col("toxic") > 0).cast("int").alias("toxic"))
+    texts = docs.where(F.col(text_col).isNotNull())
+    distinct = (
+        texts.select(F.col(id_col).alias("id"), text_hash).join(known, "id")
+        .groupBy("hash", "toxic").agg(F.min("id").alias("id")).checkpoint()
+    )
+    draw = F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    picked = distinct.where(draw < min(1.0, SAMPLE / max(1, distinct.count())))
+    whole = texts.select(F.col(id_col).alias("id"), text_hash, F.col(text_col).alias("text"))
+    # About ``SAMPLE`` ids at most are broadcast.
+    return whole.join(F.broadcast(picked), ["id", "hash"]).select("text", "toxic").distinct().checkpoint()
+
+
 def learn_grammar(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic") -> ClauseGrammar:
     """A grammar from the distinct labelled texts, of which a hash picks about ``SAMPLE``.
 
@@ -125,7 +158,7 @@ def learn_grammar(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     )
     total = rows.agg(F.count_distinct(F.xxhash64("text"), "toxic")).first()[0]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.where(draw < min(1.0, SAMPLE / max(1, total))).distinct()
+    sample = rows.where(draw < min(1.0, SAMPLE / max(1, total))).distinct().checkpoint()
     found = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(found) < 2:
         return ClauseGrammar()

@@ -150,6 +150,23 @@ def test_toxicity_is_learned_from_labels(spark):
     assert len(scored) == 6 and all(r.predicted == 0 and r.extra == "kept" for r in scored)
 
 
+def test_negated_and_reported_insults_count_less_after_learning(spark):
+    rng = random.Random(5)
+    plain = lambda: " ".join(rng.choice("river stone cloud table window garden".split()) for _ in range(9))
+    forms = ["you are a grumbler", "what a grumbler", "he is no grumbler", "she wrote grumbler"]
+    rows = [(i, f"{plain()}. {forms[i % 40 % 4] if i % 3 == 0 else plain()}.", int(i % 3 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = toxicity.sample_labelled(docs.drop("toxic"), docs.drop("text"))
+    assert sorted(map(tuple, sample.collect())) == sorted({(text, toxic) for _, text, toxic in rows})
+    score = toxicity.learn_grammar(sample).score
+    assert score("you are a grumbler") > score("what a grumbler") > 0.7 > max(score("nobody is a grumbler"), score("she wrote grumbler"))
+
+
+def test_threats_match_in_any_form():
+    grammar = toxicity.ClauseGrammar()
+    assert all(grammar.score(f"you will be {word}") > grammar.score("you will be early") for word in ("killed", "stabbed", "beaten"))
+
+
 def test_fingerprints_estimate_similarity_and_containment():
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
