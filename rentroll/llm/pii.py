@@ -94,7 +94,7 @@ def _suspect(text: str) -> bool:
     if not text.isascii() and _FOREIGN.search(text):
         return True
     lower = text.lower()
-    if " dot " in lower:
+    if " dot " in lower or " @ " in text:
         return True
     return bool(_SPELLED_PAIR.search(lower)) and bool(_SPELLED.search(text))
 

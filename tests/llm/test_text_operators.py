@@ -47,6 +47,7 @@ def test_plain_identifiers_match_a_direct_search():
     ("call plus four nine one five one two three four five six", "phone", "plus four nine one five one two three four five six"),
     ("j\u0430ne@example.com", "email", "j\u0430ne@example.com"),
     ("ask jane [at] example dot com", "email", "jane [at] example dot com"),
+    ("ask jane @ example.com today", "email", "jane @ example.com"),
     ("ask jane at example (dot) com", "email", "jane at example (dot) com"),
     ("ask john dot smith at example dot com", "email", "john dot smith at example dot com"),
     ("mail me at john dot smith at example dot co.uk.", "email", "john dot smith at example dot co.uk"),
