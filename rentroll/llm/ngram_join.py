@@ -18,7 +18,7 @@ first common shingle comes late have too few left to link: no pair is formed the
 documents that have only a frequent passage in common.
 
 *Verify.* Equal sets are one class from the start. Within a group of equal words every class is
-first compared with one of them only. What is left are classes that share a word with one of another component. Large
+first compared with one of them only, the one that shares the most words. What is left are classes that share a word with one of another component. Large
 families of copies that were edited too much to link would make very many pairs here, so these classes alone, a few
 percent of all, are joined once more on their shingles: each on its rarest quarter. Linked sets always have one of
 these in common, while the edits that keep a family apart are rare shingles that no other set has. Parity bits,
@@ -218,7 +218,7 @@ def _components(texts: DataFrame) -> DataFrame:
     )
     hits = ranked.where(F.expr(f"""
         if(kind = {_SINGLE}, n - held + place <= n - ceil(n * {PERCENT} / 100) + 1, place <= held - {FREQUENT})
-    """)).select("key", "rep", "n", F.when(F.col("kind") == _SINGLE, F.expr("held - place + 1")).otherwise(F.col("n")).alias("left"))
+    """)).select("key", "rep", "n", "held", F.when(F.col("kind") == _SINGLE, F.expr("held - place + 1")).otherwise(F.col("n")).alias("left"))
     hits = hits.checkpoint()
 
     sketches = kinds.select("rep", "at", "n", "x", "s", "bits").join(hits.select("rep").distinct(), "rep", "left_semi").checkpoint()
@@ -231,11 +231,13 @@ def _components(texts: DataFrame) -> DataFrame:
     )
     # ``left`` counts the shingles from the key on: at the first common key it bounds what two sets share.
     fits = F.expr(f"{100 + PERCENT} * least(left, left2) >= {PERCENT} * (n + m)")
-    pivots = hits.groupBy("key").agg(F.min(F.struct("rep", "n", "left")).alias("p"))
+    # The centre of a family shares the most with others; an outlier would link with few.
+    pivots = hits.groupBy("key").agg(F.max(F.struct("held", "rep", "n", "left")).alias("p"))
     stars = (
         hits.join(pivots, "key")
         .select(F.col("rep").alias("a"), "n", "left", F.col("p.rep").alias("b"), F.col("p.n").alias("m"), F.col("p.left").alias("left2"))
-        .where((F.col("a") > F.col("b")) & fits).select("a", "b").distinct()
+        .where((F.col("a") != F.col("b")) & fits)
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     links = _verify(stars, sketches, sets).checkpoint()
     grouped = connected_components(links)
