@@ -6,9 +6,10 @@ tokens. The search therefore runs on a histogram of lengths whatever the size of
 
 A best-fit packing is the first incumbent. While it takes more sequences than the lengths' sum demands, bin completion
 looks for a better one: take the longest open piece, complete its sequence as full as can be, and use that filling as often as
-the counts allow. If a gap is left, other undominated fillings around the longest piece are tried too, as
-long as the space that a branch has wasted leaves room for an improvement. Large corpora close the gap at
-once; few pieces are searched through. Pieces then find their places by their rank within their length.
+the counts allow. If a gap is left, other undominated fillings around the longest piece are tried too, as often as the
+counts allow and then less often, as long as the space that a branch has wasted leaves room for an improvement. A
+filling is one step however often it is used, so packings of any size are searched in the same way. Pieces then
+find their places by their rank within their length.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ from pyspark.sql import functions as F
 CAPACITY = 4096
 END_ID = 1
 WORDS_KEPT = 1_500_000
-# Where the fullest completions leave a gap: packings that are searched further, and how long.
-BRANCHED = 200
+# Where the fullest completions leave a gap: how long the search goes on.
 STEPS = 300_000
 
 
@@ -179,54 +179,72 @@ def best_fit(counts: np.ndarray, capacity: int) -> Packing:
     return [(list(own), times) for rooms in open_ for own, times in rooms.items()]
 
 
-def undominated(counts: np.ndarray, room: int, largest: int, steps: Iterator[int]) -> Iterator[list[int]]:
-    """Fillings of ``room``, those with the longest pieces first, until ``steps`` runs out.
+def undominated(counts: np.ndarray, capacity: int, longest: int, steps: Iterator[int]) -> Iterator[list[int]]:
+    """Fillings around one piece of the length ``longest``, those with the longest pieces first, until ``steps`` runs out.
 
     One that has room for another open piece, or for a longer one in place of its own, is dominated and left out.
+    ``counts`` may change between two fillings if it is restored before the next one.
     """
-    lengths = [int(k) for k in np.flatnonzero(counts[: min(room, largest) + 1])[::-1]]
-    stack: list[tuple[int | None, int, tuple[int, ...]]] = [(0, room, ())]
+    lengths = np.flatnonzero(counts[: longest + 1])[::-1].astype(np.int32)
+    stack: list[tuple[int, int, tuple[int, ...]]] = [(0, capacity - longest, (longest,))]
     while stack and next(steps, None) is not None:
         at, left, own = stack.pop()
-        if at is not None:
-            stack.append((None, left, own))
-            more = [i for i in range(at, len(lengths)) if lengths[i] <= left and own.count(lengths[i]) < counts[lengths[i]]]
-            stack += [(i, left - lengths[i], (*own, lengths[i])) for i in reversed(more)]
+        at = max(at, len(lengths) - int(np.searchsorted(lengths[::-1], left, "right")))
+        while at < len(lengths) and own.count(lengths[at]) >= counts[lengths[at]]:
+            at += 1
+        if at < len(lengths):
+            length = int(lengths[at])
+            stack += [(at + 1, left, own), (at, left - length, (*own, length))]
             continue
-        spare = [k for k in lengths if own.count(k) < counts[k]]
-        if not any(k <= left or any(0 < k - mine <= left for mine in own) for k in spare):
+        used = np.bincount(own, minlength=longest + 1)
+        spare = lengths[counts[lengths] > used[lengths]]
+        if not any(((spare > mine) & (spare <= mine + left)).any() for mine in {0, *own}):
             yield list(own)
 
 
 def pack_lengths(counts: np.ndarray, capacity: int, steps: int = STEPS) -> Packing:
     """The packing with the fewest sequences found, as ``(lengths, times)`` for each kind of filling."""
     total = int(counts @ np.arange(len(counts)))
-    least = -(-total // capacity)
+    # No two pieces longer than half a sequence share one.
+    least = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
     incumbent = best_fit(counts, capacity)
     if _sequences(incumbent) > least:
         incumbent = min(incumbent, fillings(counts, capacity), key=_sequences)
-    left = iter(range(steps))
-
-    def branch(open_: np.ndarray, done: Packing, wasted: int) -> None:
-        nonlocal incumbent
-        if not open_.any():
-            incumbent = min(incumbent, done, key=_sequences)
-            return
-        longest = int(np.flatnonzero(open_)[-1])
-        open_ = open_.copy()
-        open_[longest] -= 1
-        for own in undominated(open_, capacity - longest, longest, left):
-            # With one sequence fewer than the incumbent, this much space stays empty in all.
-            spare = (_sequences(incumbent) - 1) * capacity - total
-            now = wasted + capacity - longest - sum(own)
-            if spare < 0:
-                return
-            if now <= spare:
-                branch(open_ - np.bincount(own, minlength=len(open_)).astype(open_.dtype), [*done, ([longest, *own], 1)], now)
-
-    # Branches go sequence by sequence, which pays off only where these are few.
-    if least < _sequences(incumbent) <= BRANCHED:
-        branch(counts, [], 0)
+    left, open_ = iter(range(steps)), counts.copy()
+
+    def choices() -> Iterator[tuple[list[int], int]]:
+        """Fillings around the longest open piece, each as often as the counts allow, then less often."""
+        for own in undominated(open_, capacity, int(np.flatnonzero(open_)[-1]), left):
+            for times in range(min(int(open_[k]) // n for k, n in Counter(own).items()), 0, -1):
+                yield own, times
+                if next(left, None) is None:
+                    return
+
+    def take(own: list[int], times: int) -> int:
+        """Use a filling, or give it back if ``times`` is negative; returns the space it wastes."""
+        np.subtract.at(open_, own, times)
+        return times * (capacity - sum(own))
+
+    done: Packing = []
+    wasted, levels = 0, [choices()] if total else []
+    while levels and _sequences(incumbent) > least:
+        found = next(levels[-1], None)
+        if found is None:
+            levels.pop()
+            if done:
+                own, times = done.pop()
+                wasted += take(own, -times)
+            continue
+        wasted += take(*found)
+        # With one sequence fewer than the incumbent, this much space stays empty in all.
+        if wasted > (_sequences(incumbent) - 1) * capacity - total:
+            wasted += take(found[0], -found[1])
+        elif open_.any():
+            done.append(found)
+            levels.append(choices())
+        else:
+            incumbent = [*done, found]
+            wasted += take(found[0], -found[1])
     return incumbent
 
 

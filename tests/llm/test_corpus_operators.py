@@ -170,6 +170,15 @@ def test_few_pieces_take_the_fewest_sequences():
         assert sum(times for _, times in packed) == fewest_sequences(lengths, 100)
 
 
+def test_large_packings_are_searched_like_small_ones():
+    lengths = [12, 14, 17, 17, 18, 19, 22, 24]
+    counts = np.bincount(lengths, minlength=51)
+    for copies in (1, 20, 300):
+        packed = packing.pack_lengths(counts * copies, 50)
+        assert (sum(np.bincount(own, minlength=51) * times for own, times in packed) == counts * copies).all()
+        assert sum(times for _, times in packed) <= copies * fewest_sequences(lengths, 50)
+
+
 def test_pieces_carry_their_place_and_checksum(spark):
     import zlib
 
