@@ -27,6 +27,12 @@ def test_charges_are_shuffled_once_to_collapse_repeats_and_to_meet_their_leases(
     assert plain.count() > 0 and plain.exceptAll(laid_out).isEmpty() and laid_out.exceptAll(plain).isEmpty()
 
 
+def test_dashboards_read_charges_once_for_all_panels(spark):
+    for job in (jobs.leasing_dashboard,):
+        files = job(spark, data_dir("sf0.001")).inputFiles()
+        assert files and not any("/charges" in f or "payment_allocations" in f for f in files), job.__name__
+
+
 def test_bucket_moves_stay_with_their_tenant(spark, capsys):
     moves = plan(jobs.delinquency_migration(spark, data_dir("sf0.001")), capsys)
     assert "hashpartitioning(tenant_id" in moves and "hashpartitioning(tenant_id#" in moves
