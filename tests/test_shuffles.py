@@ -28,7 +28,7 @@ def test_charges_are_shuffled_once_to_collapse_repeats_and_to_meet_their_leases(
 
 
 def test_dashboards_read_charges_once_for_all_panels(spark):
-    for job in (jobs.leasing_dashboard,):
+    for job in (jobs.leasing_dashboard, jobs.financial_dashboard):
         files = job(spark, data_dir("sf0.001")).inputFiles()
         assert files and not any("/charges" in f or "payment_allocations" in f for f in files), job.__name__
 
