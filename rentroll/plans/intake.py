@@ -52,7 +52,8 @@ def rejected_rows(raw: DataFrame, accepted: DataFrame, table: str) -> DataFrame:
     faulty = judged.filter("reason is not null").select("_raw.*", "reason")
     if dropped is None:
         return faulty
-    content = F.sha2(F.to_json(F.struct(*accepted.columns)), 256).alias("_content")
+    # Half of the digest, as bytes: it is shuffled with every row and still tells all contents apart.
+    content = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*accepted.columns)), 256)), 1, 16).alias("_content")
     counts = accepted.select(content).groupBy("_content").agg(F.count(F.lit(1)).alias("_accepted"))
     place = F.row_number().over(Window.partitionBy("_content").orderBy(F.lit(1)))
     surplus = (
