@@ -33,6 +33,14 @@ def test_dashboards_read_charges_once_for_all_panels(spark):
         assert files and not any("/charges" in f or "payment_allocations" in f for f in files), job.__name__
 
 
+def test_shared_allocations_carry_only_what_reports_read(spark):
+    p = Portfolio.from_path(spark, data_dir("sf0.001"))
+    whole = p.conform_allocations.count()
+    shared = p.share("conform_allocations").conform_allocations
+    assert shared.count() == whole > 0
+    assert set(shared.columns) == {"payment_id", "charge_id", "property_id", "tenant_id", "allocated_amount", "allocation_date"}
+
+
 def test_bucket_moves_stay_with_their_tenant(spark, capsys):
     moves = plan(jobs.delinquency_migration(spark, data_dir("sf0.001")), capsys)
     assert "hashpartitioning(tenant_id" in moves and "hashpartitioning(tenant_id#" in moves
