@@ -49,3 +49,12 @@ def test_an_empty_corpus_packs_to_nothing(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "").checkpoint()
     assert docs.count() == 0
+
+
+def test_a_large_corpus_takes_as_few_sequences_as_its_parts(spark):
+    # Eight texts fill three sequences of 50 times 81 tokens; 70 copies need 210.
+    sizes = [81 * n for n in (12, 14, 17, 17, 18, 19, 22, 24)] * 70
+    docs = spark.createDataFrame([(i, " ".join(["the"] * (n - 1))) for i, n in enumerate(sizes)], "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, docs, "").toPandas()
+    assert sorted(packed["length"]) == sorted(sizes)
+    assert packed["sequence_id"].nunique() == 210
