@@ -20,22 +20,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CAPACITY = 4096
 END_ID = 1
-WORDS_KEPT = 1_500_000
+# Of words and of texts, what one Python process holds at a time. Spark may spread its tasks over many of them.
+WORDS_KEPT = 750_000
+TEXTS_HELD = 500
 # Where the fullest completions leave a gap: how long the search goes on.
 STEPS = 300_000
 
 
 class WordEncoder:
-    """A tokenizer that encodes each distinct word once.
+    """A tokenizer that remembers the ids of words.
 
     It holds for tokenizers that never merge across white space. Up to ``WORDS_KEPT`` words are
-    remembered per process.
+    remembered per process: when ``known`` has half of them, it becomes ``older``, whose words come back as they are met.
     """
 
     _loaded: dict[str, "WordEncoder"] = {}
@@ -46,6 +49,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         mark = self.tokenizer.encode(self._mark, add_special_tokens=False).ids
         self.mark = mark[0] if len(mark) == 1 else None
         self.folds = self._ids("QUIET Word").tolist() == self._ids("quiet word").tolist()
@@ -64,9 +68,10 @@ class WordEncoder:
         together = [w for w in words if mark not in w] if self.mark is not None else []
         for i in range(0, len(together), 500):
             part = together[i : i + 500]
-            ids = self._ids(f" {self._mark} ".join(w.decode("utf-8", "replace") for w in part))
-            for word, own in zip(part, np.split(ids, np.flatnonzero(ids == self.mark))):
-                self.known[word] = (own[1:] if len(own) and own[0] == self.mark else own).tobytes()
+            ids = self._ids(f" {self._mark} ".join([w.decode("utf-8", "replace") for w in part]))
+            raw, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+            for word, start, end in zip(part, [0, *[at + 4 for at in marks]], [*marks, len(raw)]):
+                self.known[word] = raw[start:end]
         for word in set(words).difference(together):
             self.known[word] = self._ids(word.decode("utf-8", "replace")).tobytes()
 
@@ -76,27 +81,35 @@ class WordEncoder:
         words = (raw.lower() if self.folds and b"<|" not in raw else raw).split()
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) + len(new) > WORDS_KEPT:
-                self.known.clear()
+            if len(self.known) + len(new) > WORDS_KEPT // 2:
+                self.older, self.known = self.known, {}
                 new = set(words)
-            self._learn(list(new))
+            unmet = new.difference(self.older)
+            self.known.update((word, self.older[word]) for word in new - unmet)
+            self._learn(list(unmet))
         return b"".join(map(self.known.__getitem__, words))
 
 
 def _pieces(path: str, capacity: int, end_id: int):
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, part = WordEncoder.load(path), Counter(), TaskContext.get().partitionId()
         end = np.uint32(end_id).tobytes()
-        for frame in frames:
-            rows = []
-            for doc, text in zip(frame["id"], frame["text"]):
-                ids = encoder.encode(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    length = len(own) // 4
-                    rows.append((doc, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
-                    seen[length] += 1
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "part", "nth"])
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_HELD):
+                held, rows = batch.slice(first, TEXTS_HELD), []
+                for doc, text in enumerate(held["text"]):
+                    ids = encoder.encode(text.as_py()) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at : at + 4 * capacity]
+                        length = len(own) // 4
+                        rows.append((doc, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
+                        seen[length] += 1
+                docs, pieces, *longs, parts, nths = np.array(rows, np.int64).T
+                yield pa.RecordBatch.from_arrays(
+                    [held["id"].take(pa.array(docs)), pa.array(pieces.astype(np.int32)), *map(pa.array, longs),
+                     pa.array(parts.astype(np.int32)), pa.array(nths)],
+                    ["id", "piece", "start", "length", "ids_crc32", "part", "nth"],
+                )
 
     return cut
 
@@ -282,7 +295,7 @@ def pack_documents(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    pieces = texts.mapInPandas(
+    pieces = texts.mapInArrow(
         _pieces(tokenizer_file, capacity, end_id),
         f"id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long",
     ).checkpoint()

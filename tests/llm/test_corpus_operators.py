@@ -179,6 +179,18 @@ def test_large_packings_are_searched_like_small_ones():
         assert sum(times for _, times in packed) <= copies * fewest_sequences(lengths, 50)
 
 
+def test_a_full_memory_still_knows_common_words(monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_KEPT", 8)
+    encoder = packing.WordEncoder(TOKENIZER)
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    for word in "one two three four five six seven eight nine ten".split():
+        ids = encoder.tokenizer.encode(f"the {word}", add_special_tokens=False).ids
+        assert encoder.encode(f"the {word}") == np.array(ids, "<u4").tobytes()
+        assert len(encoder.known) + len(encoder.older) <= 8
+    assert learned.count(b"the") == 1
+
+
 def test_pieces_carry_their_place_and_checksum(spark):
     import zlib
 
