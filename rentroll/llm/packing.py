@@ -14,6 +14,8 @@ find their places by their rank within their length.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -39,10 +41,17 @@ class WordEncoder:
 
     It holds for tokenizers that never merge across white space. Up to ``WORDS_KEPT`` words are
     remembered per process: when ``known`` has half of them, it becomes ``older``, whose words come back as they are met.
+
+    Where the tokenizer is seen to cut ASCII words into runs of letters, single digits and runs of signs, its model gets these
+    parts directly. Normalising and cutting whole texts takes far longer than the model itself.
     """
 
     _loaded: dict[str, "WordEncoder"] = {}
     _mark = "\x01"
+    _parts = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+    # An apostrophe may begin a part of its own, and control characters may be dropped.
+    _plain = re.compile(rb"[!-&(-@\[-~]+")
+    _sample = "abcdefghijklmnopqrstuvwxyz0123456789!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~a-b1.c"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -53,6 +62,8 @@ class WordEncoder:
         mark = self.tokenizer.encode(self._mark, add_special_tokens=False).ids
         self.mark = mark[0] if len(mark) == 1 else None
         self.folds = self._ids("QUIET Word").tolist() == self._ids("quiet word").tolist()
+        self.model = self.tokenizer.model
+        self.cuts = self._cuts_into_parts()
 
     @classmethod
     def load(cls, path: str) -> "WordEncoder":
@@ -63,7 +74,25 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def _cuts_into_parts(self) -> bool:
+        normalizer, cutter, sample = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self._sample
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if cutter is None or any("<|" not in token.content for token in added):
+            return False
+        if normalizer and normalizer.normalize_str(sample) != sample:
+            return False
+        parts = self._parts.findall(sample)
+        return [part for part, _ in cutter.pre_tokenize_str(sample)] == parts and self._of_parts(sample) == self._ids(sample).tobytes()
+
+    def _of_parts(self, word: str) -> bytes:
+        ids = [token.id for part in self._parts.findall(word) for token in self.model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, words: list[bytes]) -> None:
+        if self.cuts:
+            plain = [w for w in words if self._plain.fullmatch(w) and b"<|" not in w]
+            self.known.update((w, self._of_parts(w.decode())) for w in plain)
+            words = list(set(words).difference(plain))
         mark = self._mark.encode()
         together = [w for w in words if mark not in w] if self.mark is not None else []
         for i in range(0, len(together), 500):

@@ -212,6 +212,19 @@ def test_encoded_words_equal_whole_texts():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_skip_the_normalising_of_whole_texts(monkeypatch):
+    encoder = packing.WordEncoder(TOKENIZER)
+    # Made-up words with signs and digits in every place.
+    text = "strangely,unheardof*** ##thw3r3ou. (a-b) [12,345] x=y; $$$ ~q~ under_score a<b|c> \\n 50%"
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    whole, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda part: (whole.append(part), ids(part))[1])
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+    assert whole == []
+    encoder.encode("isn't d\u00e9j\u00e0")
+    assert len(whole) == 1
+
+
 def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(i, t, None, s, n) for i, t, _, s, n in [*corpus(), (900, "1 2 3", "", "a", 5)]], SCHEMA)
     found = corpus_pipeline.keep_known_languages(spark, docs, "")
