@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from rentroll.functions.components import connected_components
 from rentroll.llm.shingles import mix, shingle_set
-from rentroll.sources.sink import short_lived_shuffles
+from rentroll.sources.sink import short_lived_shuffles, small_batches
 
 PERCENT = 75
 RATIO = 4 / 3
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("t"))
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         return _components(texts).withColumnRenamed("id", id_col)
 
 

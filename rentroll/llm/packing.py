@@ -27,10 +27,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentroll.sources.sink import small_batches
+
 CAPACITY = 4096
 END_ID = 1
 # Of words and of texts, what one Python process holds at a time. Spark may spread its tasks over many of them.
-WORDS_KEPT = 750_000
+# The words lie in two dicts; with one more word, a dict would take twice the room.
+WORDS_KEPT = 2 * (2**20 // 3)
 TEXTS_HELD = 500
 # Where the fullest completions leave a gap: how long the search goes on.
 STEPS = 300_000
@@ -324,10 +327,11 @@ def pack_documents(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    pieces = texts.mapInArrow(
-        _pieces(tokenizer_file, capacity, end_id),
-        f"id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long",
-    ).checkpoint()
+    with small_batches(docs.sparkSession):
+        pieces = texts.mapInArrow(
+            _pieces(tokenizer_file, capacity, end_id),
+            f"id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long",
+        ).checkpoint()
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     histogram = np.zeros(capacity + 1, np.int64)
     for row in parts.groupBy("length").agg(F.sum("n").alias("n")).collect():

@@ -5,6 +5,7 @@ import random
 import tempfile
 
 import corpus_pipeline
+from rentroll.llm.ngram_join import near_duplicates
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string, size string, kept string, copy string, _document string"
 
@@ -58,3 +59,15 @@ def test_a_large_corpus_takes_as_few_sequences_as_its_parts(spark):
     packed = corpus_pipeline.pack(spark, docs, "").toPandas()
     assert sorted(packed["length"]) == sorted(sizes)
     assert packed["sequence_id"].nunique() == 210
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    def within_limit(batches):
+        for batch in batches:
+            assert batch.nbytes < 8_000_000
+            yield batch
+
+    texts = spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 400) AS text")
+    docs = texts.mapInArrow(within_limit, texts.schema)
+    assert near_duplicates(docs).count() == 6000
+    assert corpus_pipeline.pack(spark, docs, "").where("piece = 0").count() == 6000
